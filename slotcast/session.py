@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -62,3 +63,14 @@ def local_session(cores: int = 8, app: str = "slotcast") -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the named module's functions to Python workers by value.
+
+    Functions run by mapInPandas / applyInPandas then need no installed copy
+    of this package on the executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
