@@ -112,7 +112,7 @@ def union_length_by_day(df: DataFrame, key: str, start: str, end: str) -> DataFr
     union length of a day follows from the ordered sweep of its pieces.
     """
     day0 = F.to_date(F.col(start))
-    day1 = F.to_date(times.add_minutes(F.col(end), 0) - F.expr("INTERVAL 1 MICROSECOND"))
+    day1 = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     pieces = df.select(key, start, end, F.explode(F.sequence(day0, day1)).alias("day"))
     day_start = F.col("day").cast("timestamp_ntz")
     day_end = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
