@@ -31,7 +31,35 @@ def persist(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return write_and_reload(spark, df, run_dir(spark, job))
 
 
+def _sql_file(name: str) -> str:
+    return resources.files("slotcast.jobs").joinpath(f"{name}.sql").read_text()
+
+
+def _uses(text: str) -> list[str]:
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            return [n.strip() for n in line[len("-- uses:"):].split(",") if n.strip()]
+    return []
+
+
 @lru_cache(maxsize=None)
 def sql_text(name: str) -> str:
-    """The DuckDB statement stored beside the jobs as `<name>.sql`."""
-    return resources.files("slotcast.jobs").joinpath(f"{name}.sql").read_text()
+    """The DuckDB statement stored beside the jobs as `<name>.sql`.
+
+    A statement may start with a `-- uses: a, b` line naming other stored
+    statements; they become common table expressions of the same names.
+    """
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _uses(_sql_file(n)):
+            if dep not in order:
+                visit(dep)
+                order.append(dep)
+
+    visit(name)
+    body = _sql_file(name)
+    if not order:
+        return body
+    ctes = ",\n".join(f"{dep} AS (\n{_sql_file(dep)}\n)" for dep in order)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"

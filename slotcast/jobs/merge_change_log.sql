@@ -1,0 +1,2 @@
+-- The change history after merging: one row per distinct change_key.
+SELECT DISTINCT set_id, num_data1, change_key, changed_on, change_data_type FROM changes

@@ -1,0 +1,3 @@
+-- uses: timetable_events
+-- After refreshing, the stored feed equals the feed over the full tables.
+SELECT * FROM timetable_events

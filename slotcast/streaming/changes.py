@@ -17,8 +17,8 @@ from slotcast.streaming import tables
 # Rows whose changed_on is this far behind the newest earlier row may be dropped.
 LATENESS = "31 days"
 
-_LATEST = ("set_id STRING, num_data1 BIGINT, change_data_type STRING, "
-           "top STRUCT<change_key: BIGINT, changed_on: TIMESTAMP_NTZ>, n_changes BIGINT")
+_LATEST = ("set_id STRING, num_data1 BIGINT, change_data_type STRING, change_key BIGINT, "
+           "top STRUCT<dated: BOOLEAN, changed_on: TIMESTAMP_NTZ>")
 _ACTIVITY = ("day DATE, change_data_type STRING, set_id STRING, num_data1 BIGINT, change_key BIGINT")
 
 
@@ -36,32 +36,33 @@ def read_change_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def latest_changes_state(stream: DataFrame) -> DataFrame:
-    """Per (set_id, slot, type): latest (change_key, changed_on) and distinct keys.
+    """Per (set_id, slot, type, change_key): the latest changed_on, NULL lowest.
 
-    A re-delivered row is dropped by its change_key before it reaches the
-    aggregate, also when its copies arrive in different batches.
+    Keying the state by change_key absorbs re-delivered rows, also when their
+    copies arrive in different batches; the per-slot result is then a plain
+    aggregate of this state.
     """
-    return (
-        stream.dropDuplicates(["change_key"])
-        .groupBy("set_id", "num_data1", "change_data_type")
-        .agg(F.max(F.struct("change_key", "changed_on")).alias("top"),
-             F.count(F.lit(1)).alias("n_changes"))
-    )
+    return stream.groupBy("set_id", "num_data1", "change_data_type", "change_key").agg(
+        F.max(F.struct(F.col("changed_on").isNotNull().alias("dated"), "changed_on")).alias("top"))
 
 
 def run_latest_changes(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Run the stream over all landed files; return the current result."""
+    keys = ["set_id", "num_data1", "change_data_type", "change_key"]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.write_version(batch, out, batch_id)
+        tables.upsert_version(spark, batch, out, batch_id, keys, struct(_LATEST))
 
     q = (latest_changes_state(read_change_stream(spark, source)).writeStream
-         .outputMode("complete").foreachBatch(sink)
+         .outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    latest = tables.latest_version(spark, out, struct(_LATEST))
-    return latest.select(
-        "set_id", F.col("num_data1").alias("slot_id"), "change_data_type",
-        "top.change_key", "top.changed_on", "n_changes")
+    state = tables.latest_version(spark, out, struct(_LATEST))
+    return state.groupBy("set_id", "num_data1", "change_data_type").agg(
+        F.max(F.struct("change_key", "top.dated", "top.changed_on")).alias("best"),
+        F.count(F.lit(1)).alias("n_changes"),
+    ).select("set_id", F.col("num_data1").alias("slot_id"), "change_data_type",
+             "best.change_key", "best.changed_on", "n_changes")
 
 
 def activity_state(stream: DataFrame) -> DataFrame:

@@ -44,3 +44,12 @@ def append_batches(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batches of an append-only table."""
     return spark.read.schema(schema).parquet(path)
+
+
+def upsert_version(spark: SparkSession, updates: DataFrame, path: str, batch_id: int,
+                   keys: list[str], schema: StructType) -> None:
+    """Version batch_id: the previous version with the updated keys replaced."""
+    prev = read_version(spark, path, batch_id - 1, schema)
+    cond = [prev[k].eqNullSafe(updates[k]) for k in keys]
+    kept = prev.join(updates, cond, "left_anti")
+    write_version(kept.unionByName(updates.select(*prev.columns)), path, batch_id)
