@@ -49,6 +49,12 @@ def event_start(map_date: Column | str, start_text: Column | str) -> Column:
     return F.timestamp_add("MINUTE", time_of_day_minutes(start_text), base)
 
 
+def start_from_minutes(map_date: Column | str, minutes: Column | str) -> Column:
+    """event_start from an already parsed time of day (see time_of_day_minutes)."""
+    base = F.coalesce(_col(map_date), ts_lit(NULL_DATE))
+    return F.timestamp_add("MINUTE", _col(minutes), base)
+
+
 def add_minutes(ts: Column | str, minutes: Column | str | int) -> Column:
     m = F.lit(minutes) if isinstance(minutes, int) else _col(minutes)
     return F.timestamp_add("MINUTE", m, _col(ts))

@@ -11,7 +11,7 @@ from slotcast.sources.schemas import TIMETABLE_TABLES
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_feed(timetable_tables(spark, tables_dir))
+    return event_feed(timetable_tables(spark, tables_dir), repeats=False)
 
 
 def lecturer_weekly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def department_recording_coverage(spark: SparkSession, tables_dir: str) -> DataF
     """Share of each department's events in rooms with exactly one recorder."""
     t = timetable_tables(spark, tables_dir)
     return reports.department_recording_coverage(
-        event_feed(t), t.timetable, service_snapshot(spark, tables_dir).recorders)
+        event_feed(t, repeats=False), t.timetable, service_snapshot(spark, tables_dir).recorders)
 
 
 def room_clash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

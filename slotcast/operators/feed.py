@@ -78,11 +78,16 @@ def slots_on_dates(timetable: DataFrame, dates: DataFrame) -> DataFrame:
         .select("set_id", "slot_id").distinct()
 
 
-def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = None) -> DataFrame:
+def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = None,
+               repeats: bool = True) -> DataFrame:
     """The event feed, a bag of rows with the thirteen feed columns.
 
     date_bounds restricts the calendar to the given dates (inclusive); the
     lists are then built only for slots that run on those dates.
+
+    repeats=False leaves out the copies per change type: they are exact
+    copies of a row, so consumers that take distinct events get the same
+    answer without expanding them and without reading the change log.
     """
     tt = tables.timetable
     dates = broadcast_bounded(week_dates(tables.calendar, tables.week_map, date_bounds))
@@ -93,17 +98,21 @@ def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = No
         list_rows = tt.join(slots_on_dates(tt, dates), ["set_id", "slot_id"], "left_semi")
     lists = slot_lists(list_rows).drop("is_multi")
 
-    lead = tt.where(F.col("slot_entry") == 1).distinct()
-    slot_rows = (
-        lead.join(lists, ["set_id", "slot_id"], "inner")
-        .join(change_type_counts(tables.changes), ["set_id", "slot_id"], "left")
-        .join(classes.withColumn("classif", F.col("class_id")), ["set_id", "classif"], "inner")
-    )
+    # The time-of-day text is parsed once per lead row, before the expansion
+    # multiplies rows by weeks.
+    lead = tt.where(F.col("slot_entry") == 1).distinct() \
+        .withColumn("_start_min", times.time_of_day_minutes("start_time"))
+    slot_rows = lead.join(lists, ["set_id", "slot_id"], "inner")
+    if repeats:
+        slot_rows = slot_rows.join(change_type_counts(tables.changes), ["set_id", "slot_id"], "left")
+    else:
+        slot_rows = slot_rows.withColumn("n_change_types", F.lit(1))
+    slot_rows = slot_rows.join(classes.withColumn("classif", F.col("class_id")), ["set_id", "classif"], "inner")
     occ = slot_rows.join(
         dates.withColumnRenamed("day_posn", "week_day"), ["set_id", "week_id", "week_day"], "inner")
 
-    start = times.event_start("map_date", "start_time")
-    return occ.select(
+    start = times.start_from_minutes("map_date", "_start_min")
+    out = occ.select(
         "set_id", "slot_id", "slot_entry",
         start.alias("start_time"),
         "duration",
@@ -111,8 +120,12 @@ def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = No
         "room_id", "class_id",
         F.col("name").alias("classification_name"),
         "mod_grp_code", "module_ids", "dept_id", "lecturer_ids",
-        F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("n_change_types"), F.lit(1)).cast("int"))).alias("_copy"),
-    ).drop("_copy").select(*FEED_COLUMNS)
+        F.coalesce(F.col("n_change_types"), F.lit(1)).cast("int").alias("_copies"),
+    )
+    if not repeats:
+        return out.select(*FEED_COLUMNS)
+    return out.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")) \
+        .select(*FEED_COLUMNS)
 
 
 def upcoming_events(tables: TimetableTables, params: PlanParams,
@@ -123,7 +136,7 @@ def upcoming_events(tables: TimetableTables, params: PlanParams,
     collapse: one row per distinct combination of the output columns.
     """
     if feed is None:
-        feed = event_feed(tables, params.local_date_bounds())
+        feed = event_feed(tables, params.local_date_bounds(), repeats=False)
     lo, hi = times.ts_lit(params.as_of), times.ts_lit(params.window_end)
     start_utc = times.local_to_utc("start_time", params.zone)
     return (
@@ -141,11 +154,12 @@ def upcoming_events(tables: TimetableTables, params: PlanParams,
 
 def slot_occurrences(tables: TimetableTables) -> DataFrame:
     """Every dated occurrence of every slot entry, before class and change filters."""
-    rows = tables.timetable.dropDuplicates(["set_id", "slot_id", "slot_entry"])
+    rows = tables.timetable.dropDuplicates(["set_id", "slot_id", "slot_entry"]) \
+        .withColumn("_start_min", times.time_of_day_minutes("start_time"))
     dates = broadcast_bounded(week_dates(tables.calendar, tables.week_map, keep_week=True))
     occ = rows.join(
         dates.withColumnRenamed("day_posn", "week_day"), ["set_id", "week_id", "week_day"], "inner")
-    start = times.event_start("map_date", "start_time")
+    start = times.start_from_minutes("map_date", "_start_min")
     return occ.select(
         "set_id", "slot_id", "slot_entry", "week_num",
         F.col("map_date").alias("occurrence_date"),
