@@ -82,11 +82,12 @@ class RecordingPlan:
 
 
 def _stage(df: DataFrame) -> DataFrame:
-    """Materialise a result reused by several later steps, cutting its lineage."""
-    from slotcast.session import checkpoint_root
+    """Materialise a result reused by several later steps as a table in the shared
+    checkpoint folder, cutting its lineage; one job computes and writes it."""
+    from slotcast.session import run_dir
+    from slotcast.sources.tables import write_and_reload
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_reload(df.sparkSession, df, run_dir(df.sparkSession, "plan-stage"))
 
 
 def plan_recordings(events: DataFrame, snapshot: ServiceSnapshot, params: PlanParams,
