@@ -95,7 +95,7 @@ def missing_grants(spark: SparkSession, tables_dir: str, params: PlanParams = DE
 def request_overlap_islands(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Chains of overlapping booking requests per recorder."""
     plan = _plan(spark, tables_dir, params)
-    return booking.overlap_islands(plan.requests, plan.admitted)
+    return booking.overlap_islands(plan.admitted)
 
 
 def apply_plan(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:

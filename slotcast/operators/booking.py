@@ -6,12 +6,13 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions import times
 from slotcast.functions.text import session_name
-from slotcast.operators.intervals import island_numbers, overlap_join, span_of
+from slotcast.operators.intervals import ISLAND_CHUNK_MINUTES, island_numbers, overlap_join, span_of
+from slotcast.operators.scans import running_number
 from slotcast.session import ship_by_value
 
 # Admission order on a recorder after the start time: the event's other columns.
@@ -22,10 +23,15 @@ REQUEST_ORDER = [
 
 
 def number_requests(requests: DataFrame, zone: str) -> DataFrame:
-    """Number each recorder's requests from 1 in admission order; add name and is_broadcast."""
-    w = Window.partitionBy("recorder_id").orderBy(*[F.col(c).asc_nulls_first() for c in REQUEST_ORDER])
-    return requests.withColumns({
-        "request_order": F.row_number().over(w),
+    """Number each recorder's requests from 1 in admission order; add name and is_broadcast.
+
+    The numbering is a chunked running count (one chunk per day of start
+    time), so a recorder with a very large share of the requests is numbered
+    by many tasks.  recorder_id must not be NULL.
+    """
+    order = [F.col(c).asc_nulls_first() for c in REQUEST_ORDER]
+    day = F.floor(times.epoch_minutes(F.col("start_utc")) / F.lit(ISLAND_CHUNK_MINUTES))
+    return running_number(requests, ["recorder_id"], day, order, "request_order").withColumns({
         "name": session_name("module_ids", "room_id", times.utc_to_local("start_utc", zone)),
         "is_broadcast": F.lit(False),
     })
@@ -62,15 +68,15 @@ def existing_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _admit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream one partition, sorted by (recorder_id, request_order).
+    """Stream one partition, sorted by (recorder_id, island_no, request_order).
 
     The only state is the latest end among the accepted requests of the
-    current recorder: requests come in start order, so a request overlaps an
+    current island: requests come in start order, so a request overlaps an
     earlier accepted one exactly when it starts before that end.
     """
     recorder, last_end = None, None
     for pdf in batches:
-        rec = pdf["recorder_id"].to_numpy()
+        rec = list(zip(pdf["recorder_id"].to_numpy(), pdf["island_no"].to_numpy()))
         start = pdf["start_utc"].to_numpy().astype("datetime64[us]").astype(np.int64)
         end = pdf["end_utc"].to_numpy().astype("datetime64[us]").astype(np.int64)
         clash = pdf["conflicts_exist"].to_numpy()
@@ -97,28 +103,28 @@ def admit_bookings(conflicts: DataFrame) -> DataFrame:
 
     A request is accepted when it clashes with no existing session and with
     no earlier accepted request on its recorder; rejected requests block
-    nothing.  The decision is a fold in admission order, so each recorder's
-    requests are hash-partitioned together, sorted, and streamed through a
-    constant-state fold (spilling sort, no per-recorder collection).
+    nothing.  The decision is a fold in admission order, but it never looks
+    past an overlap island: an island's first request starts at or after the
+    end of every earlier request on the recorder, accepted or not.  So the
+    requests are numbered into islands, hash-partitioned by (recorder,
+    island), sorted, and streamed through a constant-state fold that restarts
+    at each island.  A busy recorder spreads over many tasks; only one chain
+    of overlapping requests is decided in one task.  Adds island_no.
     """
     cols = ["recorder_id", "request_order", "start_utc", "end_utc", "conflicts_exist"]
+    islands = island_numbers(conflicts.select(*cols), "recorder_id", "request_order", "start_utc", "end_utc")
     ordered = (
-        conflicts.select(*cols)
-        .repartition("recorder_id")
-        .sortWithinPartitions("recorder_id", "request_order")
+        islands.repartition("recorder_id", "island_no")
+        .sortWithinPartitions("recorder_id", "island_no", "request_order")
     )
     schema = ("recorder_id string, request_order int, start_utc timestamp_ntz, end_utc timestamp_ntz, "
-              "conflicts_exist boolean, accepted boolean, reason string")
+              "conflicts_exist boolean, island_no bigint, accepted boolean, reason string")
     return ordered.mapInPandas(_admit, schema).drop("conflicts_exist")
 
 
-def overlap_islands(requests: DataFrame, admitted: DataFrame) -> DataFrame:
+def overlap_islands(admitted: DataFrame) -> DataFrame:
     """Islands of requests linked by chains of overlaps, with admissions per island."""
-    r = requests.select("recorder_id", "request_order", "start_utc", "end_utc")
-    numbered = island_numbers(r, "recorder_id", "request_order", "start_utc", "end_utc")
-    joined = numbered.join(admitted.select("recorder_id", "request_order", "accepted"),
-                           ["recorder_id", "request_order"], "left")
-    return joined.groupBy("recorder_id", "island_no").agg(
+    return admitted.groupBy("recorder_id", "island_no").agg(
         F.min("start_utc").alias("island_start"),
         F.max("end_utc").alias("island_end"),
         F.count(F.lit(1)).cast("bigint").alias("n_requests"),

@@ -23,9 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions import times
+from slotcast.operators.scans import max_before, running_sum
 
 # Width of the buckets of the overlap join.
 BUCKET_MINUTES = 60
+# Width of the start-time chunks of the island scan: one day.
+ISLAND_CHUNK_MINUTES = 24 * 60
 
 
 def _bucket(ts: Column, minutes: int) -> Column:
@@ -89,20 +92,20 @@ def sweep_stats(df: DataFrame, group: list[str], start: str, end: str) -> DataFr
     )
 
 
-def island_numbers(df: DataFrame, key: str, order: str, start: str, end: str) -> DataFrame:
+def island_numbers(df: DataFrame, key: str, order: str, start: str, end: str,
+                   chunk_minutes: int = ISLAND_CHUNK_MINUTES) -> DataFrame:
     """Number the overlap islands of each key, taking intervals in `order`.
 
     `order` must sort by start.  An interval opens a new island when it starts
     at or after the latest end seen so far on its key.  Adds column island_no.
+    The latest end so far and the island count are chunked running scans
+    (chunks of chunk_minutes of start time), so a key with a very large
+    share of the intervals is still spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.col(start) >= prev_end), 1).otherwise(0)
-    return (
-        df.withColumn("_opens", opens)
-        .withColumn("island_no", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_opens")
-    )
+    chunk = _bucket(F.col(start), chunk_minutes)
+    prev = max_before(df, [key], chunk, [F.col(order)], F.col(end), "_prev_end")
+    opens = F.when(F.col("_prev_end").isNull() | (F.col(start) >= F.col("_prev_end")), 1).otherwise(0)
+    return running_sum(prev, [key], chunk, [F.col(order)], opens, "island_no").drop("_prev_end")
 
 
 def union_length_by_day(df: DataFrame, key: str, start: str, end: str) -> DataFrame:

@@ -116,11 +116,46 @@ def test_union_length_by_day(spark):
     assert got == {"2024-04-01": (3, 80.0, 5.0), "2024-04-02": (2, 90.0, 30.0)}
 
 
+def test_admission_on_a_hot_recorder_across_days(spark):
+    rng = random.Random(11)
+    rows = []
+    # One recorder holds most requests over ten days; some run past midnight
+    # and one spans two whole days, so islands cross the daily scan chunks.
+    for rec, n in [("HOT", 500), ("B", 40), ("C", 20)]:
+        starts = sorted(rng.randrange(0, 10 * 1440) for _ in range(n))
+        for i, s in enumerate(starts):
+            rows.append((rec, i + 1, s, s + rng.randrange(1, 240), rng.random() < 0.1))
+    rows.append(("HOT", 501, 10 * 1440 + 5, 12 * 1440 + 5, False))
+    rows.append(("HOT", 502, 11 * 1440, 11 * 1440 + 60, False))
+    got = {(r.recorder_id, r.request_order): r.accepted
+           for r in booking.admit_bookings(_conflicts(spark, rows).repartition(7)).collect()}
+    assert got == _admit_brute(rows)
+
+
+def test_island_numbers_match_a_sequential_scan(spark):
+    rng = random.Random(5)
+    rows = []
+    for rec in ["A", "B"]:
+        starts = sorted(rng.randrange(0, 6 * 1440) for _ in range(200))
+        rows += [(rec, i + 1, s, s + rng.randrange(1, 1500)) for i, s in enumerate(starts)]
+    df = spark.createDataFrame([(r, o, _at(s), _at(e)) for r, o, s, e in rows],
+                               "k string, o int, s timestamp_ntz, e timestamp_ntz")
+    got = {(r.k, r.o): r.island_no for r in intervals.island_numbers(df, "k", "o", "s", "e").collect()}
+    want = {}
+    for rec in ["A", "B"]:
+        latest, n = None, 0
+        for r, o, s, e in sorted(x for x in rows if x[0] == rec):
+            if latest is None or s >= latest:
+                n += 1
+            latest = e if latest is None else max(latest, e)
+            want[(r, o)] = n
+    assert got == want
+
+
 def test_islands_follow_chains(spark):
     rows = [("R", 1, 0, 60, False), ("R", 2, 30, 90, False), ("R", 3, 90, 100, False), ("R", 4, 95, 99, False)]
     conf = _conflicts(spark, rows)
-    req = conf.select("recorder_id", "request_order", "start_utc", "end_utc")
-    got = sorted((r.n_requests, r.n_accepted) for r in booking.overlap_islands(req, booking.admit_bookings(conf)).collect())
+    got = sorted((r.n_requests, r.n_accepted) for r in booking.overlap_islands(booking.admit_bookings(conf)).collect())
     assert got == [(2, 1), (2, 1)]
 
 
