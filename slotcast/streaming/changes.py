@@ -47,17 +47,21 @@ def latest_changes_state(stream: DataFrame) -> DataFrame:
 
 
 def run_latest_changes(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    """Run the stream over all landed files; return the current result."""
+    """Run the stream over all landed files; return the current result.
+
+    Each micro-batch appends the state rows it updated; the current state of
+    a key is the row of its newest batch.
+    """
     keys = ["set_id", "num_data1", "change_data_type", "change_key"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(spark, batch, out, batch_id, keys, struct(_LATEST))
+        tables.append_batches(batch, out, batch_id)
 
     q = (latest_changes_state(read_change_stream(spark, source)).writeStream
          .outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    state = tables.latest_version(spark, out, struct(_LATEST))
+    state = tables.newest_per_key(spark, out, struct(_LATEST), keys)
     return state.groupBy("set_id", "num_data1", "change_data_type").agg(
         F.max(F.struct("change_key", "top.dated", "top.changed_on")).alias("best"),
         F.count(F.lit(1)).alias("n_changes"),
@@ -83,19 +87,21 @@ def activity_state(stream: DataFrame) -> DataFrame:
 
 
 def run_change_activity(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    """Run the activity stream; return edits per day and type counted so far."""
+    """Run the activity stream; return edits per day and type counted so far.
+
+    Each micro-batch appends the (day, type, slot, change_key) rows it saw;
+    counting distinct change keys absorbs copies seen in several batches.
+    """
     schema = struct(_ACTIVITY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.read_version(spark, out, batch_id - 1, schema)
-        fresh = batch.dropDuplicates(["change_key"]).join(prev.select("change_key"), "change_key", "left_anti")
-        tables.write_version(prev.unionByName(fresh.select(*prev.columns)), out, batch_id)
+        tables.append_batches(batch.dropDuplicates(["change_key"]), out, batch_id)
 
     q = (activity_state(read_change_stream(spark, source)).writeStream
          .outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    seen = tables.latest_version(spark, out, schema)
+    seen = tables.read_batches(spark, out, schema)
     return seen.groupBy("day", "change_data_type").agg(
         F.count_distinct("change_key").alias("n_changes"),
         F.count_distinct("set_id", "num_data1").alias("n_slots"),

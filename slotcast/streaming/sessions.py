@@ -1,10 +1,13 @@
 """Recorder daily load kept current while sessions arrive as a stream.
 
-Each micro-batch adds its new sessions (by session_id, so a repeated id
-counts once) to a versioned session store, then recomputes the load only of
-the (recorder, day) pairs those sessions touch and replaces those rows of the
-versioned load table.  The union length of a day is not additive, so the
-affected days are rebuilt from all stored sessions of their recorders.
+The stream keeps each valid session once (by session_id, so a repeated id
+counts once, also across batches).  Each micro-batch appends its new
+sessions to a session store partitioned by the UTC days they touch, then
+recomputes the load of the (recorder, day) pairs those sessions touch from
+the stored sessions of those days only (partition pruning), and appends the
+recomputed rows to the load table.  The union length of a day is not
+additive, which is why touched days are rebuilt from their sessions; no
+batch reads or rewrites days it did not touch.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from slotcast.operators.reports import valid_sessions
 from slotcast.sources.schemas import SESSIONS, struct
 from slotcast.streaming import tables
 
-_STORE = "recorder_id STRING, session_id STRING, start_utc TIMESTAMP_NTZ, end_utc TIMESTAMP_NTZ"
+_STORE = "recorder_id STRING, session_id STRING, start_utc TIMESTAMP_NTZ, end_utc TIMESTAMP_NTZ, day DATE"
 _LOAD = ("recorder_id STRING, day DATE, n_sessions BIGINT, booked_minutes DOUBLE, "
          "overlap_minutes DOUBLE")
 
@@ -26,34 +29,35 @@ def read_session_stream(spark: SparkSession, path: str, files_per_batch: int = 1
     return spark.readStream.schema(struct(SESSIONS)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _days(df: DataFrame) -> DataFrame:
+def _with_days(df: DataFrame) -> DataFrame:
+    """One row per session and UTC day it touches (intervals are half-open)."""
     last = F.to_date(F.col("end_utc") - F.expr("INTERVAL 1 MICROSECOND"))
-    return df.select("recorder_id", F.explode(F.sequence(F.to_date("start_utc"), last)).alias("day"))
+    return df.withColumn("day", F.explode(F.sequence(F.to_date("start_utc"), last)))
 
 
 def update_load(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, load: str) -> None:
-    """Fold one batch of sessions into the session store and the load table."""
-    prev_store = tables.read_version(spark, store, batch_id - 1, struct(_STORE))
-    prev_load = tables.read_version(spark, load, batch_id - 1, struct(_LOAD))
-    fresh = (valid_sessions(batch).select("recorder_id", "session_id", "start_utc", "end_utc")
-             .join(prev_store.select("session_id"), "session_id", "left_anti")
-             .select(*prev_store.columns))
-    tables.write_version(prev_store.unionByName(fresh), store, batch_id)
-    stored = tables.read_version(spark, store, batch_id, struct(_STORE))
-
-    touched = _days(fresh).distinct()
-    touched_recorders = touched.select("recorder_id").distinct()
-    recomputed = union_length_by_day(
-        stored.join(touched_recorders, "recorder_id", "left_semi"), "recorder_id", "start_utc", "end_utc"
-    ).join(touched, ["recorder_id", "day"], "left_semi")
-    kept = prev_load.join(touched, ["recorder_id", "day"], "left_anti")
-    tables.write_version(kept.unionByName(recomputed.select(*kept.columns)), load, batch_id)
+    """Fold one batch of new sessions into the session store and the load table."""
+    fresh = _with_days(batch.select("recorder_id", "session_id", "start_utc", "end_utc")).persist()
+    tables.append_batches(fresh, store, batch_id, partition_by=["day"])
+    # The days one batch touches are bounded by the calendar span of its
+    # sessions, not by their number; they prune the store's day partitions.
+    days = [r["day"] for r in fresh.select("day").distinct().collect()]
+    if days:
+        touched = fresh.select("recorder_id", "day").distinct()
+        stored = (tables.read_batches(spark, store, struct(_STORE)).where(F.col("day").isin(days))
+                  .join(touched.select("recorder_id").distinct(), "recorder_id", "left_semi")
+                  .dropDuplicates(["session_id"]))
+        recomputed = union_length_by_day(stored, "recorder_id", "start_utc", "end_utc") \
+            .join(touched, ["recorder_id", "day"], "left_semi")
+        tables.append_batches(recomputed.select(*struct(_LOAD).fieldNames()), load, batch_id)
+    fresh.unpersist()
 
 
 def run_recorder_daily_load(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     store, load = f"{out}/sessions", f"{out}/load"
-    q = (read_session_stream(spark, source).writeStream
+    sessions = valid_sessions(read_session_stream(spark, source))
+    q = (sessions.writeStream
          .foreachBatch(lambda df, bid: update_load(spark, df, bid, store, load))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return tables.latest_version(spark, load, struct(_LOAD))
+    return tables.newest_per_key(spark, load, struct(_LOAD), ["recorder_id", "day"])

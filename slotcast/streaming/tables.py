@@ -1,55 +1,46 @@
-"""Versioned Parquet tables written by micro-batches.
-
-Batch b writes version `v=b` of a table from version `v=b-1` and its own
-rows.  A batch replayed after a failure rewrites its own version from the
-same inputs, so a restart from the checkpoint neither loses nor doubles
-rows.  Readers take the newest complete version.
+"""Append-only Parquet tables written by micro-batches.
+
+Micro-batch b writes only its own rows, as partition `batch=b` of the table;
+it never reads or rewrites what earlier batches wrote, so the cost of a
+batch follows the batch, not the table.  A batch replayed after a failure
+overwrites its own partition from the same inputs, so a restart from the
+checkpoint neither loses nor doubles rows.  Tables of keyed rows keep every
+version a batch wrote; readers take each key's row from its newest batch.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-def version_path(path: str, batch_id: int) -> str:
-    return f"{path}/v={batch_id}"
-
-
-def read_version(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Version batch_id of the table, or an empty table before the first batch."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, batch_id))
+from pyspark.sql.types import LongType, StructField, StructType
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or, on replay, rewrite) the version of batch_id."""
-    df.write.mode("overwrite").parquet(version_path(path, batch_id))
+def append_batches(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one batch's rows as its own partition (rewritten on replay)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")
 
 
-def latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest version of a versioned table."""
-    versions = spark.read.parquet(path).select("v").distinct()
-    newest = versions.agg(F.max("v")).first()[0]
-    return read_version(spark, path, int(newest), schema)
-
-
-def append_batches(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows of an append-only table as its own partition."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of all batches, without the batch column (empty before the first batch)."""
+    return read_batches_numbered(spark, path, schema).drop("batch")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batches of an append-only table."""
-    return spark.read.schema(schema).parquet(path)
+def read_batches_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of all batches, with the batch number as column `batch`."""
+    numbered = StructType([*schema.fields, StructField("batch", LongType())])
+    try:
+        return spark.read.schema(numbered).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], numbered)
 
 
-def upsert_version(spark: SparkSession, updates: DataFrame, path: str, batch_id: int,
-                   keys: list[str], schema: StructType) -> None:
-    """Version batch_id: the previous version with the updated keys replaced."""
-    prev = read_version(spark, path, batch_id - 1, schema)
-    cond = [prev[k].eqNullSafe(updates[k]) for k in keys]
-    kept = prev.join(updates, cond, "left_anti")
-    write_version(kept.unionByName(updates.select(*prev.columns)), path, batch_id)
+def newest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Per key, the row that the newest batch wrote for it."""
+    rows = read_batches_numbered(spark, path, schema)
+    values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+    return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
