@@ -35,15 +35,51 @@ def folder_catalogue(folders: DataFrame) -> DataFrame:
     )
 
 
+class AmbiguousRoomLookupError(ValueError):
+    """A room lookup table names more than one recorder for one room."""
+
+
+def with_room_key(df: DataFrame, room_names: DataFrame | None = None) -> DataFrame:
+    """Add room_key: the name key a room's recorder must carry.
+
+    By default a recorder is named after its room.  room_names, an optional
+    lookup table (room_id, recorder_name), gives rooms whose recorder has a
+    different name; rooms missing from it keep their own name.  The table
+    grows with the number of rooms, not with the timetable, and must name at
+    most one recorder per room key.
+    """
+    own = name_key("room_id")
+    if room_names is None:
+        return df.withColumn("room_key", own)
+    lookup = (
+        room_names.select(name_key("room_id").alias("_room"), name_key("recorder_name").alias("_named"))
+        .where(F.col("_room").isNotNull() & F.col("_named").isNotNull())
+        .distinct()
+    )
+    clash = lookup.groupBy("_room").count().where(F.col("count") > 1).limit(5).collect()
+    if clash:
+        raise AmbiguousRoomLookupError(f"rooms with several recorder names: {[r['_room'] for r in clash]}")
+    return (
+        df.withColumn("_room", own)
+        .join(lookup, "_room", "left")
+        .withColumn("room_key", F.coalesce(F.col("_named"), F.col("_room")))
+        .drop("_room", "_named")
+    )
+
+
 def match_status(n: F.Column, one: str, none: str, several: str) -> F.Column:
     return F.when(n == 1, F.lit(one)).when(n == 0, F.lit(none)).otherwise(F.lit(several))
 
 
-def room_recorder_status(rooms: DataFrame, recorders: DataFrame) -> DataFrame:
-    """For each distinct non-NULL room_id: n_recorders, status and recorder_id."""
+def room_recorder_status(rooms: DataFrame, recorders: DataFrame,
+                         room_names: DataFrame | None = None) -> DataFrame:
+    """For each distinct non-NULL room_id: n_recorders, status and recorder_id.
+
+    room_names is the optional room lookup table of with_room_key.
+    """
     r = rooms.select("room_id").where(F.col("room_id").isNotNull()).distinct()
     cat = recorder_catalogue(recorders)
-    j = r.withColumn("name_key", name_key("room_id")).join(cat, "name_key", "left")
+    j = with_room_key(r, room_names).withColumnRenamed("room_key", "name_key").join(cat, "name_key", "left")
     n = F.coalesce(F.col("n_recorders"), F.lit(0)).cast("bigint")
     return j.select(
         "room_id",

@@ -32,7 +32,7 @@ from slotcast.functions import times
 from slotcast.functions.ids import stable_id
 from slotcast.functions.text import LECTURER_PLACEHOLDER, list_ids, name_key
 from slotcast.operators.booking import admit_bookings, existing_conflicts, number_requests
-from slotcast.operators.matching import folder_catalogue, recorder_catalogue, user_key
+from slotcast.operators.matching import folder_catalogue, recorder_catalogue, user_key, with_room_key
 from slotcast.sources.schemas import EVENT_COLUMNS_UTC
 from slotcast.sources.tables import ServiceSnapshot
 
@@ -91,11 +91,14 @@ def _stage(df: DataFrame) -> DataFrame:
 
 
 def plan_recordings(events: DataFrame, snapshot: ServiceSnapshot, params: PlanParams,
-                    stage=_stage) -> RecordingPlan:
-    """Plan the recordings of `events` (rows shaped like upcoming events)."""
-    ev = events.select(*EVENT_COLUMNS_UTC).withColumns({
+                    stage=_stage, room_names: DataFrame | None = None) -> RecordingPlan:
+    """Plan the recordings of `events` (rows shaped like upcoming events).
+
+    room_names is an optional lookup table (room_id, recorder_name) for rooms
+    whose recorder is not named after the room.
+    """
+    ev = with_room_key(events.select(*EVENT_COLUMNS_UTC), room_names).withColumns({
         "end_utc": times.add_minutes("finish_utc", -params.trim_minutes),
-        "room_key": name_key("room_id"),
         "folder_key": name_key("lecturer_ids"),
     })
     rec = recorder_catalogue(snapshot.recorders).select(

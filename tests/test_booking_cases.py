@@ -234,3 +234,26 @@ def test_recorder_page_count(spark, n, pages):
         with pytest.raises(rpg.IncompletePagesError):
             rpg.catalogue_from_pages(df.where(F.col("page_number") != pages - 1) if pages > 1
                                      else df.unionByName(df))
+
+
+def test_room_lookup_table_names_other_recorders(spark):
+    recs = [("a", "Hall A Recorder", None, "Stopped"), ("b", "R2", None, "Stopped")]
+    snap = B.snapshot(spark, recorders=recs)
+    rooms = spark.createDataFrame([("R1",), ("R2",), ("R3",)], "room_id string")
+    lookup = spark.createDataFrame([(" r1", "hall a recorder "), ("R3", "gone"), ("R1", "Hall A Recorder")],
+                                   "room_id string, recorder_name string")
+    got = {r.room_id: (r.status, r.recorder_id)
+           for r in matching.room_recorder_status(rooms, snap.recorders, lookup).collect()}
+    assert got == {"R1": ("matched", "a"), "R2": ("matched", "b"), "R3": ("no_recorder", None)}
+    clashing = lookup.unionByName(spark.createDataFrame([("R1", "other")], lookup.schema))
+    with pytest.raises(matching.AmbiguousRoomLookupError):
+        matching.room_recorder_status(rooms, snap.recorders, clashing)
+
+
+def test_plan_uses_the_room_lookup_table(spark):
+    events, snap, params = _plan_inputs(spark)
+    lookup = spark.createDataFrame([("NOPE", "R2")], "room_id string, recorder_name string")
+    plan = rp.plan_recordings(events, snap, params, room_names=lookup)
+    got = {r.slot_id: (r.outcome, r.recorder_id, r.conflicting_session_ids) for r in plan.outcomes.collect()}
+    assert got[4] == ("conflict_existing", "rec2", ["s1"])
+    assert got[1][0] == "scheduled" and got[3][0] == "conflict_existing"
