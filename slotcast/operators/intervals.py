@@ -103,9 +103,9 @@ def island_numbers(df: DataFrame, key: str, order: str, start: str, end: str,
     share of the intervals is still spread over many tasks.
     """
     chunk = _bucket(F.col(start), chunk_minutes)
-    prev = max_before(df, [key], chunk, [F.col(order)], F.col(end), "_prev_end")
+    prev = max_before(df, [key], chunk, [F.col(order)], F.col(end), "_prev_end", keep_chunk=True)
     opens = F.when(F.col("_prev_end").isNull() | (F.col(start) >= F.col("_prev_end")), 1).otherwise(0)
-    return running_sum(prev, [key], chunk, [F.col(order)], opens, "island_no").drop("_prev_end")
+    return running_sum(prev, [key], None, [F.col(order)], opens, "island_no").drop("_prev_end")
 
 
 def union_length_by_day(df: DataFrame, key: str, start: str, end: str) -> DataFrame:

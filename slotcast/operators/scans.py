@@ -24,10 +24,15 @@ _CHUNK = "_chunk"
 _NULL_CHUNK = -(2 ** 63)
 
 
-def _running(df: DataFrame, keys: list[str], chunk: Column, order: list[Column], value: Column,
-             how: str, name: str, include_current: bool) -> DataFrame:
+def _running(df: DataFrame, keys: list[str], chunk: Column | None, order: list[Column], value: Column,
+             how: str, name: str, include_current: bool, keep_chunk: bool = False) -> DataFrame:
+    """chunk None reuses the chunk column that an earlier scan kept (keep_chunk),
+    so consecutive scans share one partitioning by (keys, chunk)."""
     agg = {"sum": F.sum, "max": F.max}[how]
-    chunked = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(_NULL_CHUNK)))
+    if chunk is None:
+        chunked = df
+    else:
+        chunked = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(_NULL_CHUNK)))
     upper = 0 if include_current else -1
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = chunked.withColumn("_local", agg(value).over(within))
@@ -40,11 +45,8 @@ def _running(df: DataFrame, keys: list[str], chunk: Column, order: list[Column],
         combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
         combined = F.greatest(F.col("_local"), F.col("_carry"))
-    return (
-        local.join(carry, [*keys, _CHUNK])
-        .withColumn(name, combined)
-        .drop("_local", "_carry", _CHUNK)
-    )
+    out = local.join(carry, [*keys, _CHUNK]).withColumn(name, combined).drop("_local", "_carry")
+    return out if keep_chunk else out.drop(_CHUNK)
 
 
 def running_number(df: DataFrame, keys: list[str], chunk: Column, order: list[Column], name: str) -> DataFrame:
@@ -56,13 +58,17 @@ def running_number(df: DataFrame, keys: list[str], chunk: Column, order: list[Co
         name, F.col(name).cast("int"))
 
 
-def running_sum(df: DataFrame, keys: list[str], chunk: Column, order: list[Column], value: Column,
-                name: str) -> DataFrame:
+def running_sum(df: DataFrame, keys: list[str], chunk: Column | None, order: list[Column], value: Column,
+                name: str, keep_chunk: bool = False) -> DataFrame:
     """Sum of `value` over each key's rows up to and including the current one."""
-    return _running(df, keys, chunk, order, value, "sum", name, True)
+    return _running(df, keys, chunk, order, value, "sum", name, True, keep_chunk)
+
 
+def max_before(df: DataFrame, keys: list[str], chunk: Column | None, order: list[Column], value: Column,
+               name: str, keep_chunk: bool = False) -> DataFrame:
+    """Greatest `value` among each key's rows strictly before the current one (NULL if none).
 
-def max_before(df: DataFrame, keys: list[str], chunk: Column, order: list[Column], value: Column,
-               name: str) -> DataFrame:
-    """Greatest `value` among each key's rows strictly before the current one (NULL if none)."""
-    return _running(df, keys, chunk, order, value, "max", name, False)
+    With keep_chunk the chunk column stays, and a following scan over the
+    same keys and chunks may pass chunk=None to reuse it without a shuffle.
+    """
+    return _running(df, keys, chunk, order, value, "max", name, False, keep_chunk)
