@@ -25,7 +25,7 @@ SKETCH_GROUPS = 64
 def _frequent(digests: DataFrame) -> DataFrame:
     """At most TRACKED digest keys, among them every very frequent one."""
     sketches = digests.groupBy(F.pmod("doc_id", F.lit(SKETCH_GROUPS))).agg(F.expr(f"approx_top_k_accumulate(key, {TRACKED})").alias("sketch"))
-    top = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    top = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     entries = top.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {TRACKED})")).alias("entry"))
     return entries.filter("entry.count > 1").select(F.col("entry.item").alias("key"))
 
