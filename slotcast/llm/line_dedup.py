@@ -1,14 +1,17 @@
 """Near-repeated lines across documents, by an exact set-similarity join.
 
 A line is the set of its words.  Two sets with a Jaccard similarity of at
-least t share a word within their first few words, whatever order all words
-are put in.  Words are ordered from rare to frequent, so the shared word is a
-rare one and few lines meet on it.  Lengths and the places of the shared word
-rule out most meetings; the rest are verified on the whole sets.
+least t share words within their first few words, whatever order all words
+are put in.  Words are ordered from rare to frequent, so the shared words are
+rare ones and few lines meet on them.  Lengths and the places of a shared word
+rule out most meetings, and so does a second shared word; the rest are
+verified on the whole sets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ from slotcast.llm.tables import read_table, staged
 
 SIMILARITY = 0.8
 # Word counts are kept per hash cell; rarity is the logarithm of the cell's count.
-CELL_BITS = 14
+CELL_BITS = 17
 HASH_BITS = 56
+# Similar but different sets have at least four words in common, so that many
+# of them lie in prefixes that are longer by one word less than this number.
+SHARED = 2
 
 
 def _words(line: Column) -> Column:
@@ -38,7 +44,7 @@ def _rarity(docs: DataFrame) -> Column:
     """One byte per cell: the logarithm of its word count over all documents."""
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     counts = {row.cell: row.n for row in words.groupBy(_cell(F.col("word")).alias("cell")).count().withColumnRenamed("count", "n").toLocalIterator()}
-    return F.lit(bytearray((counts.get(cell, 0) + 1).bit_length() for cell in range(1 << CELL_BITS)))
+    return F.lit(bytearray(min(127, int(4 * math.log2(counts.get(cell, 0) + 1))) for cell in range(1 << CELL_BITS)))
 
 
 def _tokens(words: Column, rarity: Column) -> Column:
@@ -69,24 +75,25 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     rarity = _rarity(rows)
     tokens = _lines(rows).select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens"))
     digest = F.struct(F.xxhash64("tokens").alias("one"), F.xxhash64(F.lit(1), "tokens").alias("two"))
-    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + 1)
+    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + SHARED)
     lines = staged(tokens.select("doc_id", "line", F.size("tokens").alias("size"), digest.alias("digest"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    probes = lines.select(place.alias("place"), "digest", "size", F.posexplode("prefix").alias("at", "token"))
-    probes = probes.groupBy("token", "digest", "size", "at").agg(F.min("place").alias("first"))
+    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    firsts = staged(firsts, "line-sets")
+    probes = firsts.select("first.doc_id", "first.line", "size", F.posexplode("prefix").alias("at", "token"))
     left, right = probes.alias("a"), probes.alias("b")
     least = F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
-    room = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    room = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")
     meets = (
         (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.digest") < F.col("b.digest"))
+        & ((F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line") < F.col("b.line"))))
         & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
         & (room >= least)
     )
-    pairs = left.join(right, meets).select(F.col("a.first").alias("one"), F.col("b.first").alias("two"))
-    pairs = staged(pairs.distinct(), "line-pairs")
+    pairs = left.join(right, meets).groupBy("a.doc_id", "a.line", F.col("b.doc_id").alias("other_id"), F.col("b.line").alias("other_line")).count()
+    other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_line").alias("line"))
+    pairs = staged(pairs.filter(F.col("count") >= SHARED).select(place.alias("one"), other.alias("two")), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("place")).distinct().groupBy("place.doc_id").agg(F.collect_set("place.line").alias("wanted"))
     texts = rows.join(wanted, "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"), "wanted").filter(F.array_contains("wanted", F.col("line")))
