@@ -1,54 +1,30 @@
--- The event feed as the original view computes it: join, group, rank, project.
-WITH lists AS (
-    SELECT set_id, slot_id,
-           CASE WHEN is_multi THEN coalesce(substr(l_multi, 1, 200), 'Lecturer TBC')
-                WHEN l_has_null THEN 'Lecturer TBC' ELSE l_min END AS lecturer_ids,
-           CASE WHEN is_multi THEN coalesce(substr(m_multi, 1, 200), 'Module TBC')
-                WHEN m_has_null THEN 'Module TBC' ELSE m_min END AS module_ids
-    FROM (
-        SELECT set_id, slot_id,
-               bool_or(coalesce(slot_total > 1, false)) AS is_multi,
-               string_agg(rtrim(lecturer_id), ', ' ORDER BY rtrim(lecturer_id)) FILTER (WHERE slot_total > 1) AS l_multi,
-               min(lecturer_id) AS l_min, count(*) > count(lecturer_id) AS l_has_null,
-               string_agg(rtrim(module_id), ', ' ORDER BY rtrim(module_id)) FILTER (WHERE slot_total > 1) AS m_multi,
-               min(module_id) AS m_min, count(*) > count(module_id) AS m_has_null
-        FROM timetable GROUP BY set_id, slot_id
-    ) s
-),
-grouped AS (
-    SELECT DISTINCT tt.set_id, tt.slot_id, tt.slot_entry, tt.slot_total, tt.inst_id, tt.start_time,
-           tt.duration, tt.finish_time, ccm.map_date, tt.week_day, tt.week_id, tt.room_id, cl.class_id,
-           tt.module_id, tt.lecturer_id, ch.changed_on, ch.change_data_type, ch.change_key,
-           cl.name, tt.mod_grp_code, tt.cls_grp_code, tt.dept_id
-    FROM timetable tt
-    JOIN calendar ccm ON tt.week_day = ccm.day_posn AND tt.set_id = ccm.set_id
-    JOIN week_map wmn ON ccm.set_id = wmn.set_id AND tt.week_id = wmn.week_id AND ccm.week_num = wmn.week_number
-    JOIN classifications cl ON tt.set_id = cl.set_id AND tt.classif = cl.class_id
-    LEFT JOIN changes ch ON tt.set_id = ch.set_id AND tt.slot_id = ch.num_data1
-    WHERE cl.type = 'TT_SLOT' AND tt.slot_entry = 1
-),
-ranked AS (
-    SELECT *, rank() OVER (
-        PARTITION BY module_id, lecturer_id, start_time, finish_time, duration, week_day, week_id,
-                     set_id, slot_id, slot_entry, slot_total, map_date, room_id, change_data_type,
-                     mod_grp_code, cls_grp_code
-        ORDER BY change_key DESC NULLS LAST, changed_on DESC NULLS LAST) AS rnk
-    FROM grouped
-),
-timed AS (
-    SELECT r.*,
-           coalesce(r.map_date, TIMESTAMP '1900-01-01 00:00:00') + to_minutes(CAST(
-               CASE WHEN r.start_time IS NULL THEN 0
-                    WHEN regexp_full_match(trim(r.start_time), '[0-9]{1,2}:[0-9]{2}')
-                         AND try_cast(split_part(trim(r.start_time), ':', 1) AS INTEGER) <= 23
-                         AND try_cast(split_part(trim(r.start_time), ':', 2) AS INTEGER) <= 59
-                    THEN try_cast(split_part(trim(r.start_time), ':', 1) AS INTEGER) * 60
-                         + try_cast(split_part(trim(r.start_time), ':', 2) AS INTEGER)
-               END AS BIGINT)) AS start_ts
-    FROM ranked r WHERE rnk = 1
+-- uses: slot_lists
+-- Dated events: every teaching day of a slot's lead row, once per change type of the slot.
+WITH teaching_days AS (
+    SELECT DISTINCT w.set_id, w.week_id, c.day_posn AS week_day,
+           coalesce(c.map_date, TIMESTAMP '1900-01-01') AS midnight, c.map_date
+    FROM week_map w JOIN calendar c ON c.set_id = w.set_id AND c.week_num = w.week_number
+), teaching_classes AS (
+    SELECT DISTINCT set_id, class_id AS classif, name FROM classifications WHERE type = 'TT_SLOT'
+), edits AS (
+    SELECT DISTINCT set_id, num_data1 AS slot_id, change_data_type, change_key, changed_on FROM changes
+), leads AS (
+    SELECT DISTINCT *, trim(coalesce(start_time, '00:00')) AS clock FROM timetable WHERE slot_entry = 1
+), newest AS (
+    SELECT *
+    FROM leads
+    JOIN teaching_days USING (set_id, week_id, week_day)
+    JOIN teaching_classes USING (set_id, classif)
+    LEFT JOIN edits USING (set_id, slot_id)
+    QUALIFY rank() OVER (
+        PARTITION BY set_id, slot_id, slot_total, change_data_type, map_date, week_id, week_day, start_time,
+                     finish_time, duration, room_id, module_id, lecturer_id, mod_grp_code, cls_grp_code
+        ORDER BY change_key DESC NULLS LAST, changed_on DESC NULLS LAST) = 1
+), timed AS (
+    SELECT *, CASE WHEN regexp_full_match(clock, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+                   THEN midnight + to_minutes(60 * split_part(clock, ':', 1)::INT + split_part(clock, ':', 2)::INT) END AS starts
+    FROM newest
 )
-SELECT t.set_id, t.slot_id, t.slot_entry, t.start_ts AS start_time, t.duration,
-       t.start_ts + to_minutes(CAST(t.duration AS BIGINT)) AS finish_time,
-       t.room_id, t.class_id, t.name AS classification_name, t.mod_grp_code,
-       l.module_ids, t.dept_id, l.lecturer_ids
-FROM timed t JOIN lists l ON t.set_id = l.set_id AND t.slot_id = l.slot_id
+SELECT set_id, slot_id, slot_entry, starts AS start_time, duration, starts + to_minutes(duration) AS finish_time,
+       room_id, classif AS class_id, name AS classification_name, mod_grp_code, module_ids, dept_id, lecturer_ids
+FROM timed JOIN slot_lists USING (set_id, slot_id)

@@ -30,8 +30,8 @@ TEXT_COLUMNS = [
 ]
 REASONS = ["bad_slot_id", "bad_slot_entry", "bad_duration", "bad_start_time", "bad_finish_time"]
 
-_INT = r"^[+-]?[0-9]+$"
-_TS = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_INT = r"^[+-]?[0-9]+\z"
+_TS = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # Marks a missing field while reading CSV; no export value can contain it.
 _CSV_NULL_MARK = "\u0001"
 
@@ -120,6 +120,7 @@ def write_feed_csv(text_rows: DataFrame, path: str, mode: str = "errorifexists")
         text_rows.select(*FEED_COLUMNS).write.mode(mode)
         .option("header", True).option("quote", '"').option("escape", '"')
         .option("quoteAll", False).option("emptyValue", "").option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import builders as B
 from slotcast.operators import folders, quality
@@ -104,3 +105,19 @@ def test_quality_rules(spark):
         "null_start_time": (1, 1), "bad_start_time": (1, 1), "bad_duration": (1, 1), "no_room": (1, 1),
         "unknown_class": (1, 1), "unknown_pattern": (1, 1), "bad_week_day": (1, 1),
     }
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    from slotcast.operators.feed import event_feed
+
+    t = B.tables(spark, [dict(lecturer_id="  L1   ", room_id=" R 1 ")])
+    text = feed_text.feed_as_text(event_feed(t))
+    feed_text.write_feed_csv(text, str(tmp_path / "feed"))
+    back = feed_text.read_feed_csv(spark, str(tmp_path / "feed"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, text.collect()))
+    assert back.first().room_id == " R 1 "
+
+
+def test_time_with_a_line_break_is_not_a_time(spark):
+    rows = spark.createDataFrame([("01/02/2023 09:00:00",), ("01/02/2023 09:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(feed_text.parse_timestamp(F.col("t"))).collect()] == [False, True]
