@@ -5,9 +5,9 @@ labelled documents of each kind have it.  Dirichlet priors temper the counts:
 a word's prior is the mean rate of all words with its first letters, whose
 prior is the rate of all documents, so new endings of a toxic stem are
 recognised.  Words without evidence cost a little, and one linear scan finds
-every maximal-scoring
-segment.  The segments' summed score is compared with what clean and toxic
-texts of that length reach, each described by an extreme-value distribution.
+every maximal-scoring segment.  The segments' summed score is compared with
+what clean and toxic texts of that length reach, each described by an
+extreme-value distribution.
 """
 
 from __future__ import annotations
