@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions import times
+from slotcast.operators.changes import new_keys
 from slotcast.sources.schemas import CHANGES, struct
 from slotcast.streaming import tables
 
@@ -31,8 +32,8 @@ def event_instant(ts: str) -> F.Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", times.ts_lit(times.EPOCH), F.col(ts)))
 
 
-def read_change_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(struct(CHANGES)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return spark.readStream.schema(struct(CHANGES)).options(**tables.batch_limit(files_per_batch)).parquet(path)
 
 
 def latest_changes_state(stream: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def latest_changes_state(stream: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("changed_on").isNotNull().alias("dated"), "changed_on")).alias("top"))
 
 
-def run_latest_changes(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_latest_changes(spark: SparkSession, source: str, out: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over all landed files; return the current result.
 
     Each micro-batch appends the state rows it updated; the current state of
@@ -57,7 +59,7 @@ def run_latest_changes(spark: SparkSession, source: str, out: str, checkpoint: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         tables.append_batches(batch, out, batch_id)
 
-    q = (latest_changes_state(read_change_stream(spark, source)).writeStream
+    q = (latest_changes_state(read_change_stream(spark, source, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -86,7 +88,8 @@ def activity_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_change_activity(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_change_activity(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Run the activity stream; return edits per day and type counted so far.
 
     Each micro-batch appends the (day, type, slot, change_key) rows it saw;
@@ -97,7 +100,7 @@ def run_change_activity(spark: SparkSession, source: str, out: str, checkpoint:
     def sink(batch: DataFrame, batch_id: int) -> None:
         tables.append_batches(batch.dropDuplicates(["change_key"]), out, batch_id)
 
-    q = (activity_state(read_change_stream(spark, source)).writeStream
+    q = (activity_state(read_change_stream(spark, source, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -106,3 +109,15 @@ def run_change_activity(spark: SparkSession, source: str, out: str, checkpoint:
         F.count_distinct("change_key").alias("n_changes"),
         F.count_distinct("set_id", "num_data1").alias("n_slots"),
     )
+
+
+def append_change_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a batch's new change keys to the stored history; return the whole history.
+
+    Only the new rows are written, as the batch's own partition: the files of
+    other batches stay as they are, and a repeated batch_id replaces its own.
+    """
+    spark, schema = batch.sparkSession, struct(CHANGES)
+    others = tables.read_batches_numbered(spark, path, schema).where(F.col("batch") != batch_id).drop("batch")
+    tables.append_batches(new_keys(others, batch), path, batch_id)
+    return tables.read_batches(spark, path, schema)

@@ -17,11 +17,11 @@ from slotcast.streaming import tables
 _QUARANTINE = FEED_TEXT + ", reason STRING"
 
 
-def read_export_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_export_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = (spark.readStream.schema(struct(FEED_TEXT))
               .option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", True).option("nullValue", "\u0001")
-              .option("maxFilesPerTrigger", files_per_batch))
+              .options(**tables.batch_limit(files_per_batch)))
     return feed_text.empty_fields_as_text(reader.csv(path))
 
 
@@ -32,8 +32,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     classified.unpersist()
 
 
-def run_export_ingest(spark: SparkSession, source: str, out: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    q = (read_export_stream(spark, source).writeStream
+def run_export_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    q = (read_export_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(lambda df, bid: ingest_batch(df, bid, out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -25,8 +25,8 @@ _LOAD = ("recorder_id STRING, day DATE, n_sessions BIGINT, booked_minutes DOUBLE
          "overlap_minutes DOUBLE")
 
 
-def read_session_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(struct(SESSIONS)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_session_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return spark.readStream.schema(struct(SESSIONS)).options(**tables.batch_limit(files_per_batch)).parquet(path)
 
 
 def _with_days(df: DataFrame) -> DataFrame:
@@ -53,9 +53,10 @@ def update_load(spark: SparkSession, batch: DataFrame, batch_id: int, store: str
     fresh.unpersist()
 
 
-def run_recorder_daily_load(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_recorder_daily_load(spark: SparkSession, source: str, out: str, checkpoint: str,
+                            files_per_batch: int | None = None) -> DataFrame:
     store, load = f"{out}/sessions", f"{out}/load"
-    sessions = valid_sessions(read_session_stream(spark, source))
+    sessions = valid_sessions(read_session_stream(spark, source, files_per_batch))
     q = (sessions.writeStream
          .foreachBatch(lambda df, bid: update_load(spark, df, bid, store, load))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options: at most so many files in a micro-batch, or all that are there."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
 def append_batches(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows as its own partition (rewritten on replay)."""
     writer = df.write.mode("overwrite")

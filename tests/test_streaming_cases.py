@@ -86,3 +86,16 @@ def test_recorder_load_resumes_and_rebuilds_touched_days(spark):
     rows = {(r.recorder_id, r.day): (r.n_sessions, r.booked_minutes, r.overlap_minutes) for r in got.collect()}
     assert rows[("R", dt.date(2024, 3, 2))] == (2, 60.0, 30.0)
     assert rows[("R", dt.date(2024, 3, 1))] == (2, 90.0, 0.0)
+
+
+def test_a_merged_batch_leaves_earlier_files_alone(spark, tmp_path):
+    path = str(tmp_path / "history")
+    batch = lambda *keys: spark.createDataFrame([("s", 1, k, None, "T") for k in keys],
+        "set_id string, num_data1 long, change_key long, changed_on timestamp_ntz, change_data_type string")
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("*.parquet")}
+    changes.append_change_batch(batch(1, 2, 2), path, 0)
+    before = files()
+    for _ in range(2):  # the second time repeats the batch
+        got = changes.append_change_batch(batch(2, 3), path, 1)
+        assert sorted(r.change_key for r in got.collect()) == [1, 2, 3]
+    assert before.items() <= files().items()
