@@ -13,13 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.sources.schemas import EVENT_FEED, struct
+from slotcast.sources.schemas import EVENT_FEED, FEED_COLUMNS, struct
 from slotcast.sources.tables import conform
 
 # Column the range queries split on: an integer, indexed in the view's base table.
 PARTITION_COLUMN = "slot_id"
 
 
+def named_as_declared(rows: DataFrame) -> DataFrame:
+    """Rename columns that differ from the feed's only in case and underscores (SlotId: slot_id)."""
+    declared = {name.replace("_", ""): name for name in FEED_COLUMNS}
+    return rows.withColumnsRenamed({c: declared.get(c.replace("_", "").lower(), c) for c in rows.columns})
+
+
 def slot_bounds(spark: SparkSession, url: str, view: str, properties: dict[str, str],
                 column: str = PARTITION_COLUMN) -> tuple[int, int] | None:
     """(min, max) of the partition column in the view, or None when it is empty."""
@@ -38,6 +44,7 @@ def read_feed_jdbc(spark: SparkSession, url: str, view: str, properties: dict[st
     caller's own secret store, never from this package).  num_partitions
     defaults to the session's default parallelism; each partition is one
     connection, so it should not exceed what the database serves at once.
+    `column` is the range column as the view names it, such as SlotId.
     """
     props = dict(properties or {})
     # The view's times are wall-clock values without a zone: read them as such.
@@ -50,4 +57,4 @@ def read_feed_jdbc(spark: SparkSession, url: str, view: str, properties: dict[st
     parts = max(1, min(parts, hi - lo + 1))
     rows = spark.read.jdbc(url, view, column=column, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=parts, properties=props)
-    return conform(rows, EVENT_FEED, view)
+    return conform(named_as_declared(rows), EVENT_FEED, view)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import builders as B
 from slotcast.operators import folders, quality
-from slotcast.sources import feed_text
+from slotcast.sources import feed_jdbc, feed_text
 from slotcast.sources.schemas import FEED_COLUMNS, FEED_TEXT, struct
 from slotcast.sources.tables import MissingColumnError, conform
 
@@ -121,3 +121,8 @@ def test_csv_keeps_outer_spaces(spark, tmp_path):
 def test_time_with_a_line_break_is_not_a_time(spark):
     rows = spark.createDataFrame([("01/02/2023 09:00:00",), ("01/02/2023 09:00:00\n",)], "t string")
     assert [r[0] is None for r in rows.select(feed_text.parse_timestamp(F.col("t"))).collect()] == [False, True]
+
+
+def test_view_columns_are_found_whatever_their_spelling(spark):
+    row = spark.createDataFrame([("s", 7, "x")], "SetId string, SLOTID long, Remark string")
+    assert feed_jdbc.named_as_declared(row).columns == ["set_id", "slot_id", "Remark"]
