@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.config import TERM_HORIZON_HOURS, PlanParams
 from slotcast.functions.text import LECTURER_PLACEHOLDER, strip_ws
-from slotcast.jobs.common import service_snapshot, timetable_tables
+from slotcast.jobs.common import persist, service_snapshot, timetable_tables
 from slotcast.operators import booking
 from slotcast.operators import feed as feed_ops
 from slotcast.operators import matching
@@ -45,31 +45,43 @@ def plan_outcome_summary(spark: SparkSession, tables_dir: str, params: PlanParam
     return rp.outcome_summary(_plan(spark, tables_dir, params).outcomes)
 
 
+def _requests(spark: SparkSession, tables_dir: str, params: PlanParams) -> tuple[DataFrame, DataFrame]:
+    """Booking requests, and the existing sessions each overlaps; no later step is computed."""
+    snapshot = service_snapshot(spark, tables_dir)
+    events = feed_ops.upcoming_events(timetable_tables(spark, tables_dir), params)
+    requests = persist(spark, rp.booking_requests(rp.gated_events(events, snapshot, params), params), "requests")
+    return requests, booking.existing_conflicts(requests, snapshot.sessions)
+
+
+def _with_slots(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    keys = ["recorder_id", "request_order"]
+    return rows.join(requests.select(*keys, "set_id", "slot_id"), keys)
+
+
 def booking_requests(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Requests of the events that reach the booking step."""
-    return _plan(spark, tables_dir, params).requests.select(
+    events = feed_ops.upcoming_events(timetable_tables(spark, tables_dir), params)
+    gated = rp.gated_events(events, service_snapshot(spark, tables_dir), params)
+    return rp.booking_requests(gated, params).select(
         "recorder_id", "request_order", "set_id", "slot_id", "start_utc", "end_utc", "name",
         "is_broadcast")
 
 
 def existing_conflicts(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Per booking request, the existing sessions it overlaps."""
-    plan = _plan(spark, tables_dir, params)
-    return plan.conflicts.join(
-        plan.requests.select("recorder_id", "request_order", "set_id", "slot_id"),
-        ["recorder_id", "request_order"],
-    ).select("recorder_id", "request_order", "set_id", "slot_id", "start_utc", "end_utc",
-             "conflicts_exist", "conflicting_session_ids")
+    requests, conflicts = _requests(spark, tables_dir, params)
+    return _with_slots(conflicts, requests).select(
+        "recorder_id", "request_order", "set_id", "slot_id", "start_utc", "end_utc",
+        "conflicts_exist", "conflicting_session_ids")
 
 
 def admit_bookings(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Which booking requests first-come, first-served admission accepts."""
-    plan = _plan(spark, tables_dir, params)
-    return plan.admitted.join(
-        plan.requests.select("recorder_id", "request_order", "set_id", "slot_id"),
-        ["recorder_id", "request_order"],
-    ).select("recorder_id", "request_order", "set_id", "slot_id", "start_utc", "end_utc",
-             "accepted", "reason")
+    requests, conflicts = _requests(spark, tables_dir, params)
+    admitted = booking.admit_bookings(persist(spark, conflicts, "conflicts"))
+    return _with_slots(admitted, requests).select(
+        "recorder_id", "request_order", "set_id", "slot_id", "start_utc", "end_utc",
+        "accepted", "reason")
 
 
 def new_sessions(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
@@ -94,8 +106,9 @@ def missing_grants(spark: SparkSession, tables_dir: str, params: PlanParams = DE
 
 def request_overlap_islands(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """Chains of overlapping booking requests per recorder."""
-    plan = _plan(spark, tables_dir, params)
-    return booking.overlap_islands(plan.admitted)
+    _, conflicts = _requests(spark, tables_dir, params)
+    admitted = booking.admit_bookings(persist(spark, conflicts, "conflicts"))
+    return booking.overlap_islands(persist(spark, admitted, "admitted"))
 
 
 def apply_plan(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions import times
 from slotcast.functions.text import session_name
-from slotcast.operators.intervals import ISLAND_CHUNK_MINUTES, island_numbers, overlap_join, span_of
+from slotcast.operators.intervals import island_numbers, overlap_join, span_of
 from slotcast.operators.scans import running_number
 from slotcast.session import ship_by_value
 
@@ -21,17 +21,21 @@ REQUEST_ORDER = [
     "class_id", "classification_name", "mod_grp_code", "module_ids", "dept_id", "lecturer_ids",
 ]
 
+# Requests of one start time and set are numbered in ranges of so many slots.
+SLOTS_PER_CHUNK = 4096
+
 
 def number_requests(requests: DataFrame, zone: str) -> DataFrame:
     """Number each recorder's requests from 1 in admission order; add name and is_broadcast.
 
-    The numbering is a chunked running count (one chunk per day of start
-    time), so a recorder with a very large share of the requests is numbered
-    by many tasks.  recorder_id must not be NULL.
+    The numbering is a chunked running count (one chunk per start time, set
+    and range of slots), so a recorder with a very large share of the
+    requests is numbered by many tasks, also when they start together.
+    recorder_id must not be NULL.
     """
     order = [F.col(c).asc_nulls_first() for c in REQUEST_ORDER]
-    day = F.floor(times.epoch_minutes(F.col("start_utc")) / F.lit(ISLAND_CHUNK_MINUTES))
-    return running_number(requests, ["recorder_id"], day, order, "request_order").withColumns({
+    chunk = F.struct("start_utc", "set_id", F.floor(F.col("slot_id") / F.lit(SLOTS_PER_CHUNK)).alias("slots"))
+    return running_number(requests, ["recorder_id"], chunk, order, "request_order").withColumns({
         "name": session_name("module_ids", "room_id", times.utc_to_local("start_utc", zone)),
         "is_broadcast": F.lit(False),
     })
@@ -67,64 +71,67 @@ def existing_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _admit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream one partition, sorted by (recorder_id, island_no, request_order).
+def _accepted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The accepted ones of candidates sorted by (recorder_id, island_no, start_utc).
 
-    The only state is the latest end among the accepted requests of the
-    current island: requests come in start order, so a request overlaps an
-    earlier accepted one exactly when it starts before that end.
+    The only state is the latest end among the accepted candidates of the
+    current island: they come in start order, so one overlaps an earlier
+    accepted one exactly when it starts before that end.
     """
-    recorder, last_end = None, None
+    island, last_end = None, None
     for pdf in batches:
-        rec = list(zip(pdf["recorder_id"].to_numpy(), pdf["island_no"].to_numpy()))
+        islands = list(zip(pdf["recorder_id"].to_numpy(), pdf["island_no"].to_numpy()))
         start = pdf["start_utc"].to_numpy().astype("datetime64[us]").astype(np.int64)
         end = pdf["end_utc"].to_numpy().astype("datetime64[us]").astype(np.int64)
-        clash = pdf["conflicts_exist"].to_numpy()
         accepted = np.zeros(len(pdf), dtype=bool)
-        reason = np.empty(len(pdf), dtype=object)
         for i in range(len(pdf)):
-            if rec[i] != recorder:
-                recorder, last_end = rec[i], None
-            if clash[i]:
-                reason[i] = "conflict_existing"
-            elif last_end is not None and start[i] < last_end:
-                reason[i] = "conflict_batch"
-            else:
-                accepted[i] = True
-                last_end = end[i] if last_end is None else max(last_end, end[i])
-        yield pdf.assign(accepted=accepted, reason=reason)
+            if islands[i] != island or start[i] >= last_end:
+                island, last_end, accepted[i] = islands[i], end[i], True
+        yield pdf.loc[accepted, ["recorder_id", "request_order"]]
 
 
 ship_by_value(__name__)
 
 
 def admit_bookings(conflicts: DataFrame) -> DataFrame:
-    """First come, first served admission on each recorder.
+    """First come, first served admission on each recorder: accepted and reason.
 
     A request is accepted when it clashes with no existing session and with
     no earlier accepted request on its recorder; rejected requests block
-    nothing.  The decision is a fold in admission order, but it never looks
-    past an overlap island: an island's first request starts at or after the
-    end of every earlier request on the recorder, accepted or not.  So the
-    requests are numbered into islands, hash-partitioned by (recorder,
-    island), sorted, and streamed through a constant-state fold that restarts
-    at each island.  A busy recorder spreads over many tasks; only one chain
-    of overlapping requests is decided in one task.  Adds island_no.
+    nothing.  Of the requests without an existing clash that start together
+    on a recorder only the first can be accepted: either it is and overlaps
+    the others, or what rejects it rejects them too.  So the decision needs
+    one candidate per recorder and start time, however many requests there
+    are.
+
+    It is a fold in start order that never looks past an overlap island (an
+    island's first candidate starts at or after the end of every earlier
+    one), so candidates are partitioned by (recorder, island) and streamed
+    through a fold with constant state.
     """
-    cols = ["recorder_id", "request_order", "start_utc", "end_utc", "conflicts_exist"]
-    islands = island_numbers(conflicts.select(*cols), "recorder_id", "request_order", "start_utc", "end_utc")
-    ordered = (
-        islands.repartition("recorder_id", "island_no")
-        .sortWithinPartitions("recorder_id", "island_no", "request_order")
+    keys = ["recorder_id", "request_order"]
+    first = (
+        conflicts.where(~F.col("conflicts_exist")).groupBy("recorder_id", "start_utc")
+        .agg(F.min(F.struct("request_order", "end_utc")).alias("first"))
+        .select("recorder_id", "first.request_order", "start_utc", "first.end_utc")
+    )
+    islands = (
+        island_numbers(first, "recorder_id", "request_order", "start_utc", "end_utc")
+        .repartition("recorder_id", "island_no")
+        .sortWithinPartitions("recorder_id", "island_no", "start_utc")
+    )
+    accepted = islands.mapInPandas(_accepted, "recorder_id string, request_order int").withColumn("_won", F.lit(True))
+    won = F.col("_won").isNotNull()
+    return conflicts.select(*keys, "start_utc", "end_utc", "conflicts_exist").join(accepted, keys, "left").select(
+        *keys, "start_utc", "end_utc", won.alias("accepted"),
+        F.when(F.col("conflicts_exist"), "conflict_existing").when(~won, "conflict_batch").alias("reason"),
     )
-    schema = ("recorder_id string, request_order int, start_utc timestamp_ntz, end_utc timestamp_ntz, "
-              "conflicts_exist boolean, island_no bigint, accepted boolean, reason string")
-    return ordered.mapInPandas(_admit, schema).drop("conflicts_exist")
 
 
 def overlap_islands(admitted: DataFrame) -> DataFrame:
     """Islands of requests linked by chains of overlaps, with admissions per island."""
-    return admitted.groupBy("recorder_id", "island_no").agg(
+    islands = island_numbers(admitted, "recorder_id", "request_order", "start_utc", "end_utc")
+    return islands.groupBy("recorder_id", "island_no").agg(
         F.min("start_utc").alias("island_start"),
         F.max("end_utc").alias("island_end"),
         F.count(F.lit(1)).cast("bigint").alias("n_requests"),

@@ -70,12 +70,10 @@ def change_type_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def slots_on_dates(timetable: DataFrame, dates: DataFrame) -> DataFrame:
-    """Distinct (set_id, slot_id) of lead entries that run on one of `dates`."""
-    lead = timetable.where(F.col("slot_entry") == 1).select("set_id", "slot_id", "week_day", "week_id")
+def entries_on_dates(entries: DataFrame, dates: DataFrame) -> DataFrame:
+    """The timetable rows that run on one of `dates`."""
     d = dates.select("set_id", "week_id", F.col("day_posn").alias("week_day")).distinct()
-    return lead.join(broadcast_bounded(d), ["set_id", "week_id", "week_day"], "left_semi") \
-        .select("set_id", "slot_id").distinct()
+    return entries.join(broadcast_bounded(d), ["set_id", "week_id", "week_day"], "left_semi")
 
 
 def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = None,
@@ -93,15 +91,17 @@ def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = No
     dates = broadcast_bounded(week_dates(tables.calendar, tables.week_map, date_bounds))
     classes = broadcast_bounded(teaching_classes(tables.classifications))
 
-    list_rows = tt
+    # A short window leaves few lead rows, so the dates are applied before
+    # anything is shuffled.
+    lead, list_rows = tt.where(F.col("slot_entry") == 1), tt
     if date_bounds is not None:
-        list_rows = tt.join(slots_on_dates(tt, dates), ["set_id", "slot_id"], "left_semi")
+        lead = entries_on_dates(lead, dates)
+        list_rows = tt.join(lead.select("set_id", "slot_id"), ["set_id", "slot_id"], "left_semi")
     lists = slot_lists(list_rows).drop("is_multi")
 
     # The time-of-day text is parsed once per lead row, before the expansion
     # multiplies rows by weeks.
-    lead = tt.where(F.col("slot_entry") == 1).distinct() \
-        .withColumn("_start_min", times.time_of_day_minutes("start_time"))
+    lead = lead.distinct().withColumn("_start_min", times.time_of_day_minutes("start_time"))
     slot_rows = lead.join(lists, ["set_id", "slot_id"], "inner")
     if repeats:
         slot_rows = slot_rows.join(change_type_counts(tables.changes), ["set_id", "slot_id"], "left")

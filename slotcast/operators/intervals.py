@@ -11,10 +11,10 @@ holds the later of the two starts, which lies in both intervals, so every
 overlapping pair appears exactly once and no pair is emitted blindly.
 
 Sweep statistics.  The number of overlapping pairs and the peak concurrency
-of a group follow from one ordered pass over its start and end points (ends
-before starts at equal times): a start meets as many open intervals as the
-running count shows.  Spark evaluates this as a running window sum, which
-streams through each group instead of pairing its members.
+of a group follow from one ordered pass over its start and end times: a start
+meets as many open intervals as the running count shows.  Starts and ends are
+first counted per time, before and after the shuffle, so a group's window
+holds its distinct times (a day has 1,440 minutes) and not its intervals.
 """
 
 from __future__ import annotations
@@ -74,20 +74,25 @@ def span_of(df: DataFrame, start: str, end: str) -> tuple[str, str] | None:
     return (row["lo"].strftime("%Y-%m-%d %H:%M:%S.%f"), row["hi"].strftime("%Y-%m-%d %H:%M:%S.%f"))
 
 
+def _times(df: DataFrame, group: list[str], start: str, end: str) -> DataFrame:
+    """Per group and time t: the starts, and delta, the starts less the ends."""
+    points = df.select(*group, F.explode(F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col(end).alias("t"), F.lit(-1).alias("delta")),
+    )).alias("p"))
+    return points.groupBy(*group, F.col("p.t").alias("t")).agg(
+        F.count_if(F.col("p.delta") == 1).alias("starts"), F.sum("p.delta").alias("delta"))
+
+
 def sweep_stats(df: DataFrame, group: list[str], start: str, end: str) -> DataFrame:
     """Per group: n_events, n_pairs (overlapping unordered pairs), max_concurrent."""
-    points = df.select(
-        *group,
-        F.explode(F.array(
-            F.struct(F.col(start).alias("t"), F.lit(1).alias("delta")),
-            F.struct(F.col(end).alias("t"), F.lit(-1).alias("delta")),
-        )).alias("p"),
-    ).select(*group, "p.t", "p.delta")
-    w = Window.partitionBy(*group).orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
-    running = points.withColumn("open", F.sum("delta").over(w))
+    w = Window.partitionBy(*group).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    running = _times(df, group, start, end).withColumn("open", F.sum("delta").over(w))
+    # Those that start together meet all that stay open, and each other.
+    among = F.expr("starts * (starts - 1) div 2")
     return running.groupBy(*group).agg(
-        F.sum(F.when(F.col("delta") == 1, 1).otherwise(0)).cast("bigint").alias("n_events"),
-        F.sum(F.when(F.col("delta") == 1, F.col("open") - 1).otherwise(0)).cast("bigint").alias("n_pairs"),
+        F.sum("starts").cast("bigint").alias("n_events"),
+        F.sum(F.col("starts") * (F.col("open") - F.col("starts")) + among).cast("bigint").alias("n_pairs"),
         F.max("open").cast("bigint").alias("max_concurrent"),
     )
 
@@ -124,16 +129,9 @@ def union_length_by_day(df: DataFrame, key: str, start: str, end: str) -> DataFr
         F.greatest(F.col(start), day_start).alias("ps"),
         F.least(F.col(end), day_end).alias("pe"),
     )
-    points = pieces.select(
-        key, "day",
-        F.explode(F.array(
-            F.struct(F.col("ps").alias("t"), F.lit(1).alias("delta")),
-            F.struct(F.col("pe").alias("t"), F.lit(-1).alias("delta")),
-        )).alias("p"),
-    ).select(key, "day", "p.t", "p.delta")
-    w = Window.partitionBy(key, "day").orderBy("t", "delta")
+    w = Window.partitionBy(key, "day").orderBy("t")
     swept = (
-        points.withColumn("open", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        _times(pieces, [key, "day"], "ps", "pe").withColumn("open", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_t", F.lead("t").over(w))
     )
     covered = F.when((F.col("open") > 0) & F.col("next_t").isNotNull(),

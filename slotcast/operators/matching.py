@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from slotcast.functions.text import name_key, strip_ws
 
 
-def recorder_catalogue(recorders: DataFrame) -> DataFrame:
-    """One row per recorder name key: n_recorders and the smallest recorder_id."""
+def recorder_catalogue(recorders: DataFrame, known_by: str = "name") -> DataFrame:
+    """One row per recorder name key: n_recorders and the smallest recorder_id.
+
+    known_by is the column that rooms or a room lookup table refer to: the
+    recorder's name, or its external_id.
+    """
     return (
-        recorders.where(F.col("name").isNotNull())
-        .select(name_key("name").alias("name_key"), "recorder_id")
+        recorders.where(F.col(known_by).isNotNull())
+        .select(name_key(known_by).alias("name_key"), "recorder_id")
         .groupBy("name_key")
         .agg(F.count(F.lit(1)).alias("n_recorders"), F.min("recorder_id").alias("recorder_id"))
     )
@@ -128,6 +132,8 @@ def search_folder_top1(searches: DataFrame, folders: DataFrame) -> DataFrame:
     distinct search-key length it can hold, and the cut joins the search key.
     The set of distinct lengths is bounded by the longest search text, so the
     folder side grows by at most that factor and no pair is compared blindly.
+    Only the best folder of each cut is joined, so a short search that every
+    folder matches meets one row.
     """
     s = searches.select(F.col("lecturer_ids").alias("search_text")).distinct() \
         .withColumn("search_key", name_key("search_text")).where(F.col("search_key").isNotNull())
@@ -137,11 +143,10 @@ def search_folder_top1(searches: DataFrame, folders: DataFrame) -> DataFrame:
         "*", F.explode(F.filter(F.array(*[F.lit(n) for n in lengths] or [F.lit(-1)]),
                                 lambda n: n <= F.length("folder_key"))).alias("n")
     ).withColumn("search_key", F.expr("substring(folder_key, 1, n)"))
-    cand = s.join(cut, "search_key", "inner")
-    best = cand.groupBy("search_text").agg(
+    best = cut.groupBy("search_key").agg(
         F.min(F.struct(F.length("folder_key").alias("n"), "folder_key", "folder_id", "folder_name"))
         .alias("best"))
-    return best.select("search_text", "best.folder_id", "best.folder_name")
+    return s.join(best, "search_key").select("search_text", "best.folder_id", "best.folder_name")
 
 
 def user_key(domain: str, lecturer_id: F.Column) -> F.Column:

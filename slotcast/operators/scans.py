@@ -20,19 +20,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK = "_chunk"
-# Chunk of rows whose chunk expression is NULL; it sorts before every other.
-_NULL_CHUNK = -(2 ** 63)
 
 
 def _running(df: DataFrame, keys: list[str], chunk: Column | None, order: list[Column], value: Column,
              how: str, name: str, include_current: bool, keep_chunk: bool = False) -> DataFrame:
     """chunk None reuses the chunk column that an earlier scan kept (keep_chunk),
-    so consecutive scans share one partitioning by (keys, chunk)."""
+    so consecutive scans share one partitioning by (keys, chunk).
+
+    The chunk is wrapped in a struct: a NULL inside it equals itself and sorts
+    first, so rows with a NULL chunk form the first one.
+    """
     agg = {"sum": F.sum, "max": F.max}[how]
     if chunk is None:
         chunked = df
     else:
-        chunked = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(_NULL_CHUNK)))
+        chunked = df.withColumn(_CHUNK, F.struct(chunk.alias("of")))
     upper = 0 if include_current else -1
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = chunked.withColumn("_local", agg(value).over(within))
@@ -52,7 +54,8 @@ def _running(df: DataFrame, keys: list[str], chunk: Column | None, order: list[C
 def running_number(df: DataFrame, keys: list[str], chunk: Column, order: list[Column], name: str) -> DataFrame:
     """Number each key's rows from 1 in `order` (like row_number over the key).
 
-    `keys` must not be NULL; `chunk` must not decrease along `order`.
+    `keys` must not be NULL; `chunk`, of any sortable type, must not decrease
+    along `order`.
     """
     return _running(df, keys, chunk, order, F.lit(1), "sum", name, True).withColumn(
         name, F.col(name).cast("int"))

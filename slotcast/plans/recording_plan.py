@@ -90,18 +90,14 @@ def _stage(df: DataFrame) -> DataFrame:
     return write_and_reload(df.sparkSession, df, run_dir(df.sparkSession, "plan-stage"))
 
 
-def plan_recordings(events: DataFrame, snapshot: ServiceSnapshot, params: PlanParams,
-                    stage=_stage, room_names: DataFrame | None = None) -> RecordingPlan:
-    """Plan the recordings of `events` (rows shaped like upcoming events).
-
-    room_names is an optional lookup table (room_id, recorder_name) for rooms
-    whose recorder is not named after the room.
-    """
+def gated_events(events: DataFrame, snapshot: ServiceSnapshot, params: PlanParams,
+                 room_names: DataFrame | None = None, known_by: str = "name") -> DataFrame:
+    """`events` with their recorder and folder; `gate` says why one cannot be booked."""
     ev = with_room_key(events.select(*EVENT_COLUMNS_UTC), room_names).withColumns({
         "end_utc": times.add_minutes("finish_utc", -params.trim_minutes),
         "folder_key": name_key("lecturer_ids"),
     })
-    rec = recorder_catalogue(snapshot.recorders).select(
+    rec = recorder_catalogue(snapshot.recorders, known_by).select(
         F.col("name_key").alias("room_key"), "n_recorders", F.col("recorder_id").alias("_rec_id"))
     fol = folder_catalogue(snapshot.folders).select(
         F.col("name_key").alias("folder_key"), "n_folders", F.col("folder_id").alias("_found_folder"))
@@ -118,17 +114,32 @@ def plan_recordings(events: DataFrame, snapshot: ServiceSnapshot, params: PlanPa
         .when(n_fol > 1, "ambiguous_folder")
     )
     planned_folder = F.when(F.col("folder_key").isNotNull(), stable_id("folder", F.col("folder_key")))
-    ev = stage(ev.withColumns({
+    return ev.withColumns({
         "gate": gate,
         "recorder_id": F.when(n_rec == 1, F.col("_rec_id")),
         "event_folder": F.when(n_fol == 1, F.col("_found_folder")).otherwise(planned_folder),
         "folder_missing": n_fol == 0,
         "session_id_new": stable_id("session", *[F.col(c) for c in EVENT_COLUMNS_UTC]),
-    }))
+    })
+
 
-    requests = stage(number_requests(ev.where(F.col("gate").isNull()), params.zone))
+def booking_requests(gated: DataFrame, params: PlanParams) -> DataFrame:
+    """The numbered booking requests of the events that pass the gate."""
+    return number_requests(gated.where(F.col("gate").isNull()), params.zone)
+
+
+def plan_recordings(events: DataFrame, snapshot: ServiceSnapshot, params: PlanParams, stage=_stage,
+                    room_names: DataFrame | None = None, known_by: str = "name") -> RecordingPlan:
+    """Plan the recordings of `events` (rows shaped like upcoming events).
+
+    room_names is an optional lookup table (room_id, recorder_name) for rooms
+    whose recorder is not named after the room.  With known_by="external_id"
+    rooms, or that table's recorder_name, refer to recorders by external id.
+    """
+    ev = stage(gated_events(events, snapshot, params, room_names, known_by))
+    requests = stage(booking_requests(ev, params))
     conflicts = stage(existing_conflicts(requests, snapshot.sessions))
-    admitted = admit_bookings(conflicts)
+    admitted = stage(admit_bookings(conflicts))
 
     booked = (
         requests.join(conflicts.select("recorder_id", "request_order", "conflicting_session_ids"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import random
 
@@ -257,3 +258,34 @@ def test_plan_uses_the_room_lookup_table(spark):
     got = {r.slot_id: (r.outcome, r.recorder_id, r.conflicting_session_ids) for r in plan.outcomes.collect()}
     assert got[4] == ("conflict_existing", "rec2", ["s1"])
     assert got[1][0] == "scheduled" and got[3][0] == "conflict_existing"
+
+
+def test_external_ids_name_recorders(spark):
+    """Rooms, or the lookup table, may refer to recorders by external id."""
+    events, snap, params = _plan_inputs(spark)
+    recorders = spark.createDataFrame(
+        [("x", "Unit 7", "R1", "Stopped"), ("y", "R1", "cart-2", "Stopped")], snap.recorders.schema)
+    lookup = spark.createDataFrame([("NOPE", "Cart-2")], "room_id string, recorder_name string")
+    plan = rp.plan_recordings(events, dataclasses.replace(snap, recorders=recorders), params,
+                              room_names=lookup, known_by="external_id")
+    got = {r.slot_id: r.recorder_id for r in plan.outcomes.collect()}
+    assert got[1] == "x" and got[4] == "y" and got[3] is None
+
+
+def test_requests_that_start_together_on_one_recorder(spark):
+    """Hundreds of requests at one time: numbered in order, at most one accepted."""
+    rng = random.Random(11)
+    rows = [("ONLINE", n + 1, 540 + 60 * (n // 300), 560 + 60 * (n // 300) + rng.randrange(90), rng.random() < 0.3)
+            for n in range(900)]
+    got = {(r.recorder_id, r.request_order): r.accepted
+           for r in booking.admit_bookings(_conflicts(spark, rows).repartition(6)).collect()}
+    assert got == _admit_brute(rows) and 1 <= sum(got.values()) <= 3
+
+    columns = {c: F.lit("x") for c in booking.REQUEST_ORDER}
+    slots = spark.range(20_000).select(F.lit("ONLINE").alias("recorder_id"), F.col("id").alias("slot")).withColumns(
+        columns | {"start_utc": F.lit(_at(540)).cast("timestamp_ntz"), "slot_id": F.col("slot"),
+                   "set_id": F.when(F.col("slot") % 3 > 0, (F.col("slot") % 3).cast("string"))})
+    numbered = booking.number_requests(slots.repartition(5), "UTC").select("request_order", "set_id", "slot_id").collect()
+    assert [(r.set_id, r.slot_id) for r in sorted(numbered)] == sorted(
+        ((r.set_id, r.slot_id) for r in numbered), key=lambda x: (x[0] or "", x[1]))
+    assert sorted(r.request_order for r in numbered) == list(range(1, 20_001))
