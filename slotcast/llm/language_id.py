@@ -29,7 +29,9 @@ ship_by_value(__name__)
 FIT_ROWS = 20_000
 GRAM_BITS = 15
 SWITCH_PENALTY = 20.0
-SLICE_BYTES = 8 << 20
+# Texts are scored in slices of this size and their letters hashed in blocks, which bounds a worker's memory.
+SLICE_BYTES = 2 << 20
+LETTER_BLOCK = 1 << 18
 UNKNOWN = "und"
 
 # First code point of each script's range; a range ends where the next begins.
@@ -74,28 +76,31 @@ def _letters(texts: list[str | None]) -> Letters:
     lowered = [(text or "").lower() for text in texts]
     codes = np.frombuffer(("\0" + "\0".join(lowered) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _letter_table()[codes]
-    shown = np.where(letter, codes, 0).astype(np.uint64)
     at = np.flatnonzero(letter)
-    grams = W.mix((shown[at - 1] << np.uint64(42)) | (shown[at] << np.uint64(21)) | shown[at + 1]) & np.uint64((1 << GRAM_BITS) - 1)
-    starts = np.array(list(SCRIPT_STARTS))
-    numbers = np.array([SCRIPTS.index(name) for name in SCRIPT_STARTS.values()])
+    starts = np.array(list(SCRIPT_STARTS), np.uint32)
+    numbers = np.array([SCRIPTS.index(name) for name in SCRIPT_STARTS.values()], np.uint8)
+    grams, scripts = np.empty(len(at), np.uint16), np.empty(len(at), np.uint8)
+    for low in range(0, len(at), LETTER_BLOCK):
+        block = slice(low, low + LETTER_BLOCK)
+        before, own, after = (np.where(letter[at[block] + step], codes[at[block] + step], 0).astype(np.uint64) for step in (-1, 0, 1))
+        grams[block] = W.mix((before << np.uint64(42)) | (own << np.uint64(21)) | after) & np.uint64((1 << GRAM_BITS) - 1)
+        scripts[block] = numbers[np.searchsorted(starts, codes[at[block]], side="right") - 1]
     bounds = np.cumsum([len(text) + 1 for text in lowered])
     new_word = np.ones(len(at), bool)
     new_word[1:] = np.diff(at) > 1
-    return Letters(grams.astype(np.int64), numbers[np.searchsorted(starts, codes[at], side="right") - 1], np.searchsorted(bounds, at, side="left"), np.flatnonzero(new_word))
+    return Letters(grams, scripts, np.searchsorted(bounds, at, side="left").astype(np.int32), np.flatnonzero(new_word))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Letters per language and cell; cells beyond the trigrams count scripts."""
-    size = (1 << GRAM_BITS) + len(SCRIPTS)
     totals: dict[str, np.ndarray] = {}
-    for part in W.slices(batches, "text"):
+    for part in W.slices(batches, "text", SLICE_BYTES):
         letters = _letters(part.column("text").to_pylist())
         languages = np.array(part.column("lang").to_pylist(), object)
         for language in set(languages):
             mine = (languages == language)[letters.texts]
-            cells = np.concatenate((letters.grams[mine], letters.scripts[mine] + (1 << GRAM_BITS)))
-            totals[language] = totals.get(language, 0) + np.bincount(cells, minlength=size)
+            counts = np.bincount(letters.grams[mine], minlength=1 << GRAM_BITS), np.bincount(letters.scripts[mine], minlength=len(SCRIPTS))
+            totals[language] = totals.get(language, 0) + np.concatenate(counts)
     for language, counts in totals.items():
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array([language] * len(cells)), pa.array(cells), pa.array(counts[cells])], names=["lang", "cell", "n"])
@@ -147,13 +152,14 @@ def _label(shared, penalty: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        columns = np.ascontiguousarray(model.grams.T)
         for part in W.slices(batches, "text", SLICE_BYTES):
             letters = _letters(part.column("text").to_pylist())
             count, rows = len(model.languages), part.num_rows
             share = np.zeros((rows, max(count, 1)))
             starts = states = sizes = texts = np.zeros(0, np.int64)
             if count and len(letters.words):
-                scores = np.add.reduceat(model.grams[letters.grams], letters.words)
+                scores = np.stack([np.add.reduceat(column[letters.grams], letters.words) for column in columns], axis=1)
                 possible = model.scripts[letters.scripts[letters.words]]
                 scores = np.where(possible | ~possible.any(axis=1)[:, None], scores, scores.min() - 10 * penalty)
                 text, favourite = letters.texts[letters.words], scores.argmax(axis=1)
