@@ -95,6 +95,16 @@ def test_near_duplicates(spark):
     assert near_dedup.drop_near_duplicates(frame(spark, rows)).count() == len(set(got.values()))
 
 
+def test_near_duplicates_unlike_the_smallest_of_their_bucket(spark):
+    """A text links its own beginning to longer copies that are too long for the beginning."""
+    rng = random.Random(7)
+    words = lambda count: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(count)]
+    text = words(172)
+    rows = [(n, " ".join(text + words(33))) for n in range(30)] + [(40, " ".join(text)), (41, " ".join(text[:142])), (42, " ".join(words(150)))]
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(frame(spark, rows)).collect()}
+    assert got == {d: 42 if d == 42 else 0 for d, _ in rows}
+
+
 def test_components(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(20) if n != 9] + [(5, 5), (3, 2)], "a bigint, b bigint")
     got = {r.node: r.root for r in components(links).collect()}
