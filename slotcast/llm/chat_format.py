@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.tables import read_table, staged
@@ -96,6 +96,23 @@ def _meetings(row: dict) -> tuple[list[dict]]:
     return (out,)
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """The rows with `number`, their place in their conversation from 0, in the order of `given`.
+
+    Rows are sorted over all partitions, so a conversation of any size is
+    spread; each partition's rows follow those that earlier ones have of it.
+    The row id keeps equal rows from meeting in one partition.
+    """
+    spread = turns.withColumn("row", F.monotonically_increasing_id())
+    order = ["conv_id", "given", "row"]
+    ids = spread.repartitionByRange(*order).sortWithinPartitions(*order).drop("row").withColumn("id", F.monotonically_increasing_id())
+    ids = staged(ids.withColumn("part", F.shiftright("id", 33)), "sorted-turns")
+    parts = ids.groupBy("conv_id", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("n")
+    parts = parts.select(F.col("conv_id").alias("of_conv"), F.col("part").alias("of_part"), (earlier - F.col("first")).alias("shift"))
+    return ids.join(parts, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("part") == F.col("of_part"))).select("conv_id", "given", (F.col("id") + F.col("shift")).alias("number"))
+
+
 def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Every turn with its repaired role and text: conv_id, turn, role, merged, inserted, rendered.
 
@@ -110,8 +127,9 @@ def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """
     known = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     turn = F.struct(F.col("turn").isNull().alias("last"), F.col("turn").cast("bigint").alias("turn"), F.coalesce("text", F.lit("")).alias("text"), known[F.lower(F.trim("role"))].alias("given"))
-    block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit((1 << 62) - 1))
-    blocks = turns.groupBy("conv_id", block.alias("block")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    numbered = _numbered(turns.select("conv_id", turn.alias("given")))
+    placed = F.struct("number", "given.turn", "given.text", "given.given")
+    blocks = numbered.groupBy("conv_id", F.floor(F.col("number") / block_turns).alias("block")).agg(F.array_sort(F.collect_list(placed)).alias("turns"))
     blocks = staged(blocks.withColumn("given", F.col("turns.given")), "turn-blocks")
 
     priced = blocks.select("conv_id", "block", "given").mapInArrow(

@@ -105,3 +105,14 @@ def test_chat_repair_is_cheapest(spark, block_turns):
     for n, chat in enumerate(chats):
         given = [chat_format.ROLES.get((role or "").strip().lower()) for role in chat]
         assert cost(found[n], given) == min(cost(p, given) for p in itertools.product((1, 2, 3), repeat=len(chat))) < 10**6
+
+
+def test_chat_blocks_are_bounded(spark, monkeypatch):
+    """Made-up turns without conv_id or number, and with numbers that restart."""
+    made = {}
+    keep = chat_format.staged
+    monkeypatch.setattr(chat_format, "staged", lambda df, name: made.setdefault(name, keep(df, name)))
+    rows = [(None, n % 4, "user", "a") for n in range(40)] + [(1, None, "user", "b")] * 30
+    found = chat_format.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), 8).collect()
+    assert len(found) == 70 and sum(not r.merged for r in found) == 2
+    assert max(len(r.turns) for r in made["turn-blocks"].collect()) == 8
