@@ -118,10 +118,10 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
     return [(start, stop, high - low) for start, stop, low, high, _ in found]
 
 
-def _passages(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
-    """Number of words and the toxic passages (first word, end, score) of each text.
+def _passages(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]], np.ndarray]:
+    """Number of words, toxic passages (first word, end, score) and summed score of each text.
 
-    A word counts where a text first has it.
+    Passages count every use of a word, the sum only the first one in a text.
     """
     words, values, stems = _keys(texts)
     scores = np.zeros(len(values))
@@ -130,19 +130,24 @@ def _passages(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[list[tupl
         scores = np.where(model.keys[at] == keys, model.scores[at], scores)
     places = np.flatnonzero(scores > 0)
     _, first_uses = np.unique(values[places] + W.mix(words.text[places].astype(np.uint64)), return_index=True)
-    places = places[np.sort(first_uses)]
-    found = []
+    repeats = scores[places]
+    repeats[first_uses] = 0
+    repeats = np.concatenate(([0.0], np.cumsum(repeats)))
+    found, totals = [], []
     for low, high in zip(*(np.searchsorted(places, words.first[i : len(words.first) - 1 + i]) for i in (0, 1)), strict=True):
         if low == high:
             found.append([])
+            totals.append(0.0)
             continue
         own = places[low:high]
         gaps = np.diff(own) - 1
         steps = np.zeros(2 * len(own) - 1)
         steps[::2], steps[1::2] = scores[own], -MARGIN * gaps
         base = words.first[np.searchsorted(words.first, own[0], side="right") - 1]
-        found.append([(int(own[start // 2] - base), int(own[(stop - 1) // 2] - base) + 1, score) for start, stop, score in segments(steps.tolist())])
-    return np.diff(words.first), found
+        ranges = [(start // 2, (stop - 1) // 2, score) for start, stop, score in segments(steps.tolist())]
+        found.append([(int(own[first] - base), int(own[last] - base) + 1, score) for first, last, score in ranges])
+        totals.append(sum(max(score - float(repeats[low + last + 1] - repeats[low + first]), 0.0) for first, last, score in ranges))
+    return np.diff(words.first), found, np.array(totals)
 
 
 def _survival(x: np.ndarray, location: float, scale: float) -> np.ndarray:
@@ -167,8 +172,7 @@ def _extremes(x: np.ndarray) -> tuple[float, float]:
 def _totals(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batches, "text"):
-            n_words, found = _passages(model, part.column("text"))
-            totals = [sum(score for *_, score in passages) for passages in found]
+            n_words, _, totals = _passages(model, part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("toxic").cast(pa.int64()), pa.array(n_words), pa.array(totals, pa.float64())], names=["toxic", "n_words", "total"])
 
     return run
@@ -224,8 +228,7 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for part in W.slices(batches, "text"):
-            n_words, found = _passages(model, part.column("text"))
-            totals = np.array([sum(score for *_, score in passages) for passages in found])
+            n_words, found, totals = _passages(model, part.column("text"))
             lists = pa.array([[dict(zip(("start", "stop", "score"), p, strict=True)) for p in passages] for passages in found], pa.list_(passage))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_chance(model, n_words, totals)), lists], names=["doc_id", "score", "passages"])
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import plain
@@ -61,6 +62,14 @@ def test_segments():
     assert toxicity.segments([]) == toxicity.segments([-1.0]) == []
 
 
+def test_passages_of_repeated_words():
+    """A later passage of the same words is found, but doesn't add to the sum."""
+    keys = toxicity._keys(pa.array(["vile"]))[1]
+    model = toxicity.Model(keys, np.array([4.0]), 0.1)
+    _, found, totals = toxicity._passages(model, pa.array(["vile " + "calm " * 9 + "vile vile", "calm"]))
+    assert found == [[(0, 1, 4.0), (10, 12, 8.0)], []] and totals.tolist() == [4.0, 0.0]
+
+
 def test_source_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 10), (None, 80), ("b", 0)], "source string, size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
