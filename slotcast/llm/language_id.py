@@ -205,7 +205,12 @@ def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PE
 
 
 def keep_identified(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The documents that have a language, with all their columns."""
+    """The documents that have a language, with all their columns.
+
+    A model without languages can tell none apart, so every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = _labelled(docs, model, F.struct(*(docs[c] for c in docs.columns)), penalty)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 

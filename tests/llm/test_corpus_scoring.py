@@ -57,6 +57,12 @@ def test_texts_without_letters(spark):
     assert all(0 <= r.score < 0.5 for r in toxicity.score_toxicity(docs, model).collect())
 
 
+def test_texts_stay_without_learned_languages(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "12 !", None), (3, "the word", None), (4, "слово", None)], "doc_id bigint, text string, lang string")
+    kept = language_id.keep_identified(docs, language_id.fit(docs))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4}
+
+
 def test_segments():
     assert toxicity.segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
     assert toxicity.segments([]) == toxicity.segments([-1.0]) == []
