@@ -23,6 +23,7 @@ CELL_BITS = 17
 HASH_BITS = 56
 # Similar but different sets have at least four words in common, so that many
 # of them lie in prefixes that are longer by one word less than this number.
+# At a similarity of one half or less, they can have a single word in common.
 SHARED = 2
 
 
@@ -72,10 +73,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     to compare.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    least_shared = SHARED if similarity > 0.5 + 1e-9 else 1
     rarity = _rarity(rows)
     tokens = _lines(rows).select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens"))
     digest = F.struct(F.xxhash64("tokens").alias("one"), F.xxhash64(F.lit(1), "tokens").alias("two"))
-    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + SHARED)
+    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + least_shared)
     lines = staged(tokens.select("doc_id", "line", F.size("tokens").alias("size"), digest.alias("digest"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc_id", "line")
@@ -93,7 +95,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     )
     pairs = left.join(right, meets).groupBy("a.doc_id", "a.line", F.col("b.doc_id").alias("other_id"), F.col("b.line").alias("other_line")).count()
     other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_line").alias("line"))
-    pairs = staged(pairs.filter(F.col("count") >= SHARED).select(place.alias("one"), other.alias("two")), "line-pairs")
+    pairs = staged(pairs.filter(F.col("count") >= least_shared).select(place.alias("one"), other.alias("two")), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("place")).distinct().groupBy("place.doc_id").agg(F.collect_set("place.line").alias("wanted"))
     texts = rows.join(wanted, "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"), "wanted").filter(F.array_contains("wanted", F.col("line")))

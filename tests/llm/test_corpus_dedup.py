@@ -71,6 +71,11 @@ def test_repeated_lines(spark):
     assert texts == {d: t if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if (d, at) not in want) for d, t in rows}
 
 
+def test_repeated_lines_with_one_common_word(spark):
+    docs = frame(spark, [(1, "a"), (2, "a b"), (3, "b c d")])
+    assert [(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs, 0.5).collect()] == [(2, 0)]
+
+
 def test_alignment():
     rng = random.Random(5)
     for _ in range(500):
