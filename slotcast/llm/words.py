@@ -100,27 +100,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least `size` of each."""
-    if len(_powers.get("up", ())) < size:
-        size = max(size, 2 * HASH_BLOCK)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first `size` powers of base modulo 2**64."""
+    steps = np.full(size, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same in every process."""
     out = np.empty(len(words.starts), np.uint64)
     cuts = np.unique(np.searchsorted(words.starts, np.arange(0, len(words.data) + HASH_BLOCK, HASH_BLOCK)))
+    # Tables live for one call: kept in the module, they would travel with every task.
+    longest = int((words.ends[cuts[1:] - 1] - words.starts[cuts[:-1]]).max(initial=0))
+    up, down = _powers(_BASE, longest), _powers(pow(_BASE, -1, 1 << 64), longest)
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         base, end = words.starts[low], words.ends[high - 1]
-        up, down = _power_tables(end - base)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[words.data[base:end]] * up[: end - base])))
         starts, ends = words.starts[low:high] - base, words.ends[low:high] - base
         out[low:high] = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
