@@ -66,11 +66,11 @@ def local_session(cores: int = 8, app: str = "slotcast") -> SparkSession:
 
 
 def ship_by_value(module_name: str) -> None:
-    """Send the named module's functions to Python workers by value.
+    """Send functions of the named module's package to Python workers by value.
 
     Functions run by mapInPandas / applyInPandas then need no installed copy
-    of this package on the executors.
+    of this package on the executors, whichever of its modules they use.
     """
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])
