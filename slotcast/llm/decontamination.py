@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import words as W
-from slotcast.llm.tables import read_table, staged
+from slotcast.llm.tables import read_table, shared, staged
 from slotcast.session import ship_by_value
 
 ship_by_value(__name__)
@@ -132,12 +132,12 @@ def _occurrences(index: Index, probe: np.ndarray, words: W.Words, values: np.nda
     return starts, numbers
 
 
-def _hits(shared):
+def _hits(block):
     """Adds what the items of one block hit to the spans and items found before."""
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = block.value
         probe = _probe(index.anchors)
         for part in W.slices(batches, "text"):
             words, values = _hashes(part.column("text"))
@@ -186,7 +186,7 @@ def _found(docs: DataFrame, items: DataFrame, row: Column, window: int, block_by
         if index is None and passes:
             continue
         found = staged(found, "benchmark-hits") if passes else found
-        found = found.mapInArrow(_hits(spark.sparkContext.broadcast(index or _NO_INDEX)), found.schema)
+        found = found.mapInArrow(_hits(shared(spark, index or _NO_INDEX)), found.schema)
         passes += 1
     return found
 

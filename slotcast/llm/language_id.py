@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import words as W
-from slotcast.llm.tables import held_out, read_table, sampled
+from slotcast.llm.tables import held_out, read_table, sampled, shared
 from slotcast.session import ship_by_value
 
 ship_by_value(__name__)
@@ -147,11 +147,11 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     return path
 
 
-def _label(shared, penalty: float):
+def _label(fields, penalty: float):
     span = pa.struct([("lang", pa.string()), ("letters", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = fields.value
         columns = np.ascontiguousarray(model.grams.T)
         for part in W.slices(batches, "text", SLICE_BYTES):
             letters = _letters(part.column("text").to_pylist())
@@ -190,7 +190,7 @@ def _label(shared, penalty: float):
 def _labelled(docs: DataFrame, model: Model, row, penalty: float) -> DataFrame:
     rows = docs.select(row.alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<lang:string,letters:bigint>>"
-    return rows.mapInArrow(_label(docs.sparkSession.sparkContext.broadcast(model), penalty), schema)
+    return rows.mapInArrow(_label(shared(docs.sparkSession, model), penalty), schema)
 
 
 def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +39,8 @@ def sampled(df: DataFrame, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(SAMPLE_STEPS)) < SAMPLE_STEPS * rows // total)
+
+
+def shared(spark: SparkSession, record: object) -> Broadcast:
+    """A broadcast of a record's fields, which workers can read without this package."""
+    return spark.sparkContext.broadcast(SimpleNamespace(**vars(record)))

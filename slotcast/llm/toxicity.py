@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm import words as W
-from slotcast.llm.tables import held_out, read_table, sampled
+from slotcast.llm.tables import held_out, read_table, sampled, shared
 from slotcast.session import ship_by_value
 
 ship_by_value(__name__)
@@ -222,11 +222,11 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     return model
 
 
-def _score(shared):
+def _score(fields):
     passage = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = fields.value
         for part in W.slices(batches, "text"):
             n_words, found, totals = _passages(model, part.column("text"))
             lists = pa.array([[dict(zip(("start", "stop", "score"), p, strict=True)) for p in passages] for passages in found], pa.list_(passage))
@@ -242,9 +242,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     the case of A-Z.  A null or empty text has no passages and a low score.
     Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    fields = shared(docs.sparkSession, model)
     schema = "doc_id bigint, score double, passages array<struct<start:bigint,stop:bigint,score:double>>"
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_score(shared), schema)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_score(fields), schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
