@@ -76,16 +76,15 @@ def entries_on_dates(entries: DataFrame, dates: DataFrame) -> DataFrame:
     return entries.join(broadcast_bounded(d), ["set_id", "week_id", "week_day"], "left_semi")
 
 
-def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = None,
-               repeats: bool = True) -> DataFrame:
-    """The event feed, a bag of rows with the thirteen feed columns.
+def dated_slots(tables: TimetableTables, date_bounds: tuple[str, str] | None = None,
+                per_slot: DataFrame | None = None, only_those: bool = False, lists: bool = True) -> DataFrame:
+    """Every slot's lead entry on each date it runs: the feed columns, without repeats.
 
     date_bounds restricts the calendar to the given dates (inclusive); the
-    lists are then built only for slots that run on those dates.
-
-    repeats=False leaves out the copies per change type: they are exact
-    copies of a row, so consumers that take distinct events get the same
-    answer without expanding them and without reading the change log.
+    lists are then built only for slots that run on those dates.  per_slot is a
+    table by (set_id, slot_id) whose other columns are added to the rows, NULL
+    where it lacks the slot; only_those leaves such slots out.  lists=False
+    leaves the two id lists NULL for consumers that don't read them.
     """
     tt = tables.timetable
     dates = broadcast_bounded(week_dates(tables.calendar, tables.week_map, date_bounds))
@@ -97,34 +96,48 @@ def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = No
     if date_bounds is not None:
         lead = entries_on_dates(lead, dates)
         list_rows = tt.join(lead.select("set_id", "slot_id"), ["set_id", "slot_id"], "left_semi")
-    lists = slot_lists(list_rows).drop("is_multi")
 
     # The time-of-day text is parsed once per lead row, before the expansion
     # multiplies rows by weeks.
-    lead = lead.distinct().withColumn("_start_min", times.time_of_day_minutes("start_time"))
-    slot_rows = lead.join(lists, ["set_id", "slot_id"], "inner")
-    if repeats:
-        slot_rows = slot_rows.join(change_type_counts(tables.changes), ["set_id", "slot_id"], "left")
+    slot_rows = lead.distinct().withColumn("_start_min", times.time_of_day_minutes("start_time"))
+    if lists:
+        slot_rows = slot_rows.join(slot_lists(list_rows).drop("is_multi"), ["set_id", "slot_id"], "inner")
     else:
-        slot_rows = slot_rows.withColumn("n_change_types", F.lit(1))
+        slot_rows = slot_rows.withColumns({c: F.lit(None).cast("string") for c in ("module_ids", "lecturer_ids")})
+    added = []
+    if per_slot is not None:
+        slot_rows = slot_rows.join(per_slot, ["set_id", "slot_id"], "inner" if only_those else "left")
+        added = [c for c in per_slot.columns if c not in ("set_id", "slot_id")]
     slot_rows = slot_rows.join(classes.withColumn("classif", F.col("class_id")), ["set_id", "classif"], "inner")
     occ = slot_rows.join(
         dates.withColumnRenamed("day_posn", "week_day"), ["set_id", "week_id", "week_day"], "inner")
 
     start = times.start_from_minutes("map_date", "_start_min")
-    out = occ.select(
+    return occ.select(
         "set_id", "slot_id", "slot_entry",
         start.alias("start_time"),
         "duration",
         times.add_minutes(start, "duration").alias("finish_time"),
         "room_id", "class_id",
         F.col("name").alias("classification_name"),
-        "mod_grp_code", "module_ids", "dept_id", "lecturer_ids",
-        F.coalesce(F.col("n_change_types"), F.lit(1)).cast("int").alias("_copies"),
+        "mod_grp_code", "module_ids", "dept_id", "lecturer_ids", *added,
     )
+
+
+def event_feed(tables: TimetableTables, date_bounds: tuple[str, str] | None = None,
+               repeats: bool = True) -> DataFrame:
+    """The event feed, a bag of rows with the thirteen feed columns.
+
+    date_bounds is that of dated_slots.  repeats=False leaves out the copies
+    per change type: they are exact copies of a row, so consumers that take
+    distinct events get the same answer without expanding them and without
+    reading the change log.
+    """
     if not repeats:
-        return out.select(*FEED_COLUMNS)
-    return out.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")) \
+        return dated_slots(tables, date_bounds)
+    copies = F.coalesce(F.col("n_change_types"), F.lit(1)).cast("int")
+    return dated_slots(tables, date_bounds, change_type_counts(tables.changes)) \
+        .select("*", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")) \
         .select(*FEED_COLUMNS)
 
 
