@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
-from slotcast.llm.tables import read_table, staged
+from slotcast.llm.tables import read_table
+from slotcast.session import run_dir, temporary_tables
+from slotcast.sources.tables import write_and_reload
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table, each written before the next reads it."""
+    """All stages over the documents table, each written before the next reads it.
+
+    Only the stages' results are left in the end.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        path = run_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = write_and_reload(spark, stage(spark, docs, tables_dir), path)
     return docs

@@ -77,5 +77,5 @@ def plan_recordings_from_export(spark: SparkSession, tables_dir: str,
                                 params: PlanParams = EXPORT_PARAMS) -> DataFrame:
     """The import run on the landed export instead of the timetable view."""
     typed, _ = ingest_export(spark, feed_export_rows(spark, tables_dir), "plan_from_export")
-    plan = rp.plan_recordings(export_events(typed, params), service_snapshot(spark, tables_dir), params)
-    return run_plan(spark, plan, "plan_recordings_from_export")
+    events, snapshot = export_events(typed, params), service_snapshot(spark, tables_dir)
+    return run_plan(spark, lambda: rp.plan_recordings(events, snapshot, params), "plan_recordings_from_export")

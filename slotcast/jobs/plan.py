@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from slotcast.operators import booking
 from slotcast.operators import feed as feed_ops
 from slotcast.operators import matching
 from slotcast.plans import recording_plan as rp
-from slotcast.session import run_dir
+from slotcast.session import run_dir, temporary_tables
 from slotcast.sources.sinks import read_plan_table, read_snapshot, write_plan, write_snapshot
 
 DEFAULT = PlanParams()
@@ -23,21 +25,26 @@ def _plan(spark: SparkSession, tables_dir: str, params: PlanParams) -> rp.Record
     return rp.plan_recordings(events, service_snapshot(spark, tables_dir), params)
 
 
-def run_plan(spark: SparkSession, plan: rp.RecordingPlan, job: str) -> DataFrame:
-    """Write a plan's action tables and outcomes; return the stored outcomes."""
-    paths = write_plan(plan, run_dir(spark, job))
+def run_plan(spark: SparkSession, make: Callable[[], rp.RecordingPlan], job: str) -> DataFrame:
+    """Make a plan and write its action tables and outcomes; return the stored outcomes.
+
+    The tables staged on the way are removed.
+    """
+    out = run_dir(spark, job)
+    with temporary_tables(spark):
+        paths = write_plan(make(), out)
     return read_plan_table(spark, paths, "outcomes", rp.OUTCOME_COLUMNS)
 
 
 def plan_recordings(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:
     """The import run: an outcome per upcoming event; action tables written beside it."""
-    return run_plan(spark, _plan(spark, tables_dir, params), "plan_recordings")
+    return run_plan(spark, lambda: _plan(spark, tables_dir, params), "plan_recordings")
 
 
 def plan_term_recordings(spark: SparkSession, tables_dir: str,
                          params: PlanParams = DEFAULT.with_(horizon_hours=TERM_HORIZON_HOURS)) -> DataFrame:
     """The import run over twelve weeks ahead."""
-    return run_plan(spark, _plan(spark, tables_dir, params), "plan_term_recordings")
+    return run_plan(spark, lambda: _plan(spark, tables_dir, params), "plan_term_recordings")
 
 
 def plan_outcome_summary(spark: SparkSession, tables_dir: str, params: PlanParams = DEFAULT) -> DataFrame:

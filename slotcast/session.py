@@ -5,6 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Folders made since the innermost `temporary_tables` block began, one list per open block.
+_made: list[list[str]] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, never reused folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/slotcast/{job}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/slotcast/{job}-{uuid.uuid4().hex}"
+    if _made:
+        _made[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that were staged inside the block, once it is done or has failed.
+
+    What is to stay must be written to a folder from before the block, and
+    nothing computed inside may be read later without having been written.
+    """
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
