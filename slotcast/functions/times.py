@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 NULL_DATE = "1900-01-01 00:00:00"
 
 # The time text H:mm or HH:mm after trimming spaces.
-_HHMM = r"^([0-9]{1,2}):([0-9]{2})$"
+_HHMM = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -43,14 +43,8 @@ def is_valid_time_text(text: Column | str) -> Column:
     return _col(text).isNotNull() & time_of_day_minutes(text).isNotNull()
 
 
-def event_start(map_date: Column | str, start_text: Column | str) -> Column:
-    """Calendar date plus time of day; a NULL date counts as 1900-01-01."""
-    base = F.coalesce(_col(map_date), ts_lit(NULL_DATE))
-    return F.timestamp_add("MINUTE", time_of_day_minutes(start_text), base)
-
-
 def start_from_minutes(map_date: Column | str, minutes: Column | str) -> Column:
-    """event_start from an already parsed time of day (see time_of_day_minutes)."""
+    """Calendar date plus a parsed time of day (see time_of_day_minutes); a NULL date counts as 1900-01-01."""
     base = F.coalesce(_col(map_date), ts_lit(NULL_DATE))
     return F.timestamp_add("MINUTE", _col(minutes), base)
 

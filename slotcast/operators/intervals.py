@@ -15,6 +15,10 @@ of a group follow from one ordered pass over its start and end times: a start
 meets as many open intervals as the running count shows.  Starts and ends are
 first counted per time, before and after the shuffle, so a group's window
 holds its distinct times (a day has 1,440 minutes) and not its intervals.
+
+Coverage.  How many intervals overlap a span, and how much of it they cover,
+are differences of running totals at the span's two ends, so no span is ever
+paired with an interval.
 """
 
 from __future__ import annotations
@@ -145,3 +149,41 @@ def union_length_by_day(df: DataFrame, key: str, start: str, end: str) -> DataFr
         key, "day", "n_sessions", "booked_minutes",
         (F.col("_total") - F.col("booked_minutes")).alias("overlap_minutes"),
     )
+
+
+def coverage(spans: DataFrame, intervals: DataFrame, key: str, span: tuple[str, str], interval: tuple[str, str],
+             chunk_minutes: int = ISLAND_CHUNK_MINUTES) -> DataFrame:
+    """The spans with n_overlapping, the intervals of equal key that overlap each, and covered_us,
+    the microseconds of it that they cover together.
+
+    An interval overlaps a span when it starts before the span's end and has
+    not ended by its start.  The totals are chunked running scans over the
+    distinct times of a key, so a busy key is spread over many tasks.
+    """
+    at = intervals.select(key, F.explode(F.array(
+        F.struct(F.col(interval[0]).alias("t"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col(interval[1]).alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )).alias("p")).select(key, "p.*")
+    asked = spans.select(key, F.explode(F.array(*span)).alias("t")).distinct().select(
+        key, "t", F.lit(0).alias("starts"), F.lit(0).alias("ends"))
+    points = at.unionByName(asked).groupBy(key, "t").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+
+    order = [F.col("t")]
+    totals = max_before(points, [key], _bucket(F.col("t"), chunk_minutes), order, F.col("t"), "before", keep_chunk=True)
+    for name in ("starts", "ends"):
+        totals = running_sum(totals, [key], None, order, F.col(name), f"all_{name}", keep_chunk=True)
+    open_before = F.col("all_starts") - F.col("starts") > F.col("all_ends") - F.col("ends")
+    step = F.when(open_before, F.timestamp_diff("MICROSECOND", F.col("before"), F.col("t"))).otherwise(F.lit(0))
+    totals = running_sum(totals, [key], None, order, step, "covered")
+
+    ends = {
+        side: totals.select(key, F.col("t").alias(column), F.struct("starts", "all_starts", "all_ends", "covered").alias(side))
+        for side, column in zip(("_from", "_to"), span)
+    }
+    return (
+        spans.join(ends["_from"], [key, span[0]], "left").join(ends["_to"], [key, span[1]], "left")
+        .withColumns({
+            "n_overlapping": (F.col("_to.all_starts") - F.col("_to.starts") - F.col("_from.all_ends")).cast("bigint"),
+            "covered_us": (F.col("_to.covered") - F.col("_from.covered")).cast("bigint"),
+        }).drop("_from", "_to")
+    )

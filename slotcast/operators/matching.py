@@ -93,6 +93,26 @@ def room_recorder_status(rooms: DataFrame, recorders: DataFrame,
     )
 
 
+def lookup_recorders(rooms: DataFrame, recorders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For each distinct non-NULL room_id: n_recorders, status and recorder_id, by a table of external ids.
+
+    lookup (room_id, external_id) says which recorders serve a room; names
+    play no part.  Both ids must agree exactly.  Repeated rows don't matter.
+    """
+    r = rooms.select("room_id").where(F.col("room_id").isNotNull()).distinct()
+    served = (
+        lookup.select("room_id", "external_id").distinct().join(recorders.select("external_id", "recorder_id"), "external_id")
+        .groupBy("room_id").agg(F.count_distinct("recorder_id").alias("n_recorders"), F.min("recorder_id").alias("recorder_id"))
+    )
+    n = F.coalesce(F.col("n_recorders"), F.lit(0)).cast("bigint")
+    return r.join(served, "room_id", "left").select(
+        "room_id",
+        n.alias("n_recorders"),
+        match_status(n, "matched", "no_recorder", "ambiguous_recorder").alias("status"),
+        F.when(n == 1, F.col("recorder_id")).alias("recorder_id"),
+    )
+
+
 def ambiguous_recorder_names(recorders: DataFrame) -> DataFrame:
     """Name keys held by two or more named recorders, with their ids and names."""
     return (

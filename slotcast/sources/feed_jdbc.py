@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.sources.schemas import EVENT_FEED, FEED_COLUMNS, struct
-from slotcast.sources.tables import conform
+from slotcast.sources.tables import MissingColumnError, conform
 
 # Column the range queries split on: an integer, indexed in the view's base table.
 PARTITION_COLUMN = "slot_id"
@@ -26,6 +26,23 @@ def named_as_declared(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({c: declared.get(c.replace("_", "").lower(), c) for c in rows.columns})
 
 
+def view_name(column: str) -> str:
+    """The event view's name of a feed column (slot_id: SlotId)."""
+    return "".join(part.capitalize() for part in column.split("_"))
+
+
+def typed_view(view: DataFrame) -> DataFrame:
+    """The rows of a table with the event view's columns, in any order and case, as the typed feed.
+
+    Other columns are ignored; a missing one raises MissingColumnError with its name.
+    """
+    rows = named_as_declared(view)
+    missing = [view_name(c) for c in FEED_COLUMNS if c not in rows.columns]
+    if missing:
+        raise MissingColumnError(f"event view: missing column(s) {', '.join(missing)}")
+    return conform(rows, EVENT_FEED, "event view")
+
+
 def slot_bounds(spark: SparkSession, url: str, view: str, properties: dict[str, str],
                 column: str = PARTITION_COLUMN) -> tuple[int, int] | None:
     """(min, max) of the partition column in the view, or None when it is empty."""
@@ -57,4 +74,4 @@ def read_feed_jdbc(spark: SparkSession, url: str, view: str, properties: dict[st
     parts = max(1, min(parts, hi - lo + 1))
     rows = spark.read.jdbc(url, view, column=column, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=parts, properties=props)
-    return conform(named_as_declared(rows), EVENT_FEED, view)
+    return typed_view(rows)
