@@ -97,7 +97,8 @@ def test_near_duplicates(spark):
     rows += [(100, None), (101, ""), (102, "short"), (103, "Short!")]
     got = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(frame(spark, rows)).collect()}
     assert got == {d: d // 10 * 10 if d < 100 else min(d, 102) for d, _ in rows}
-    assert near_dedup.drop_near_duplicates(frame(spark, rows)).count() == len(set(got.values()))
+    clashing = frame(spark, rows).withColumnRenamed("row", "lost_id")
+    assert near_dedup.drop_near_duplicates(clashing).count() == len(set(got.values()))
 
 
 def test_near_duplicates_unlike_the_smallest_of_their_bucket(spark):
@@ -110,6 +111,22 @@ def test_near_duplicates_unlike_the_smallest_of_their_bucket(spark):
     assert got == {d: 42 if d == 42 else 0 for d, _ in rows}
 
 
+def test_members_of_a_bucket_join_all_their_groups(spark, monkeypatch):
+    """Copies of one text that differ from each other by up to a fifth, in one bucket that is cut into blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 2000)
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(60)]
+    texts = {n: [w if rng.random() > 0.11 else f"x{rng.random()}" for w in base] for n in range(40)}
+    docs = spark.createDataFrame([(n, " ".join(words).replace(".", "")) for n, words in texts.items()], "doc_id bigint, text string")
+    members = spark.createDataFrame([(b, n) for n in texts for b in (5, 6)], "bucket bigint, doc_id bigint")
+    alone = spark.createDataFrame([], "node bigint, root bigint")
+    links = near_dedup._links_within(members, alone, docs, 0.8)
+    got = {r.node: r.root for r in components(links).collect()}
+    pairs = [(a, b) for a in texts for b in range(a) if plain.longest_common(texts[a], texts[b]) >= 48]
+    want = {r.node: r.root for r in components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    assert 0 < len(pairs) < 780 and got == want
+
+
 def test_components(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(20) if n != 9] + [(5, 5), (3, 2)], "a bigint, b bigint")
     got = {r.node: r.root for r in components(links).collect()}
