@@ -2,8 +2,12 @@
 
 Tokens are summed per source, every source gets a target size by weight, and
 each document is repeated floor(rate) times plus one more with a probability
-equal to the fraction of its source's rate (target / size).  That choice hangs
-on a hash of the seed and the doc_id alone, so reruns agree.
+equal to the fraction of its source's rate (target / size).
+
+A source's documents are drawn together: in order of size, every one adds the
+fraction to a running sum that starts at a hash of the seed, and is taken where
+the sum passes a whole number.  Each has the same chance as on its own, but a
+source misses its target by no more than its longest document.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotcast.llm.ranks import numbered
 from slotcast.llm.tables import read_table, staged
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -46,14 +51,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     return levels.select("source", "source_size", F.least("cap", F.coalesce(level, F.lit(float("inf"))) * F.col("weight")).alias("target"))
 
 
+def _uniform(*values: Column) -> Column:
+    """A number from 0 to 1 that depends on the values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
+
+
 def _copies(seed: int) -> Column:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53))
-    return F.floor(rate) + (chance < rate - F.floor(rate)).cast("bigint")
+    share, start = rate - F.floor(rate), _uniform(F.lit(seed), F.col("source"))
+    return F.floor(rate) + F.floor(start + (F.col("number") + 1) * share) - F.floor(start + F.col("number") * share)
 
 
-def _mixed(docs: DataFrame, row: Column, seed: int) -> DataFrame:
-    sized = docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), row.alias("row"))
+def _mixed(docs: DataFrame, kept: Column, seed: int) -> DataFrame:
+    sized = docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), kept.alias("kept"))
+    sized = numbered(sized.withColumn("turn", _uniform(F.lit(seed), F.col("doc_id"))), "source", ["size", "turn"])
     targets = staged(source_targets(sized), "source-targets").withColumnRenamed("source", "of_source")
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     return joined.withColumn("copies", _copies(seed))
@@ -62,8 +73,8 @@ def _mixed(docs: DataFrame, row: Column, seed: int) -> DataFrame:
 def mix_sizes(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target, taken, copies.
 
-    Rows that repeat a doc_id are taken equally often.  A source without words
-    has target 0 and gives nothing.  Other columns are ignored.
+    Rows that repeat a doc_id are drawn one by one.  A source without words has
+    target 0 and gives nothing.  Other columns are ignored.
     """
     mixed = _mixed(docs, F.lit(0), seed)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
@@ -72,7 +83,7 @@ def mix_sizes(docs: DataFrame, seed: int = SEED) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mixed corpus: each document's row as often as the mix takes it."""
     mixed = _mixed(docs, F.struct(*(docs[c] for c in docs.columns)), seed).filter("copies > 0")
-    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
+    return mixed.select("kept", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))).alias("copy")).select("kept.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
