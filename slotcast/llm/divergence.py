@@ -34,8 +34,8 @@ TOP_TERMS = 10
 UNIT = 1_000_000_000
 SMOOTHING = 2
 # Cells (terms by sources) of one shard, and partial counts that a task holds before it merges them.
-SHARD_CELLS = 1 << 21
-HELD_COUNTS = 1 << 20
+SHARD_CELLS = 1 << 18
+HELD_COUNTS = 1 << 19
 # Everything but ASCII letters and characters beyond ASCII.
 NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
