@@ -91,7 +91,7 @@ def _meetings(row: dict) -> tuple[list[dict]]:
         before.append([role for _, role in options])
     role, out = costs.index(min(costs)), []
     for block, back in zip(reversed(blocks), reversed(before), strict=True):
-        out.append({"block": block["block"], "entry": back[role], "leave": role})
+        out.append({"block": block["block"], "entry": back[role], "leave": role, "last": block is blocks[-1]})
         role = back[role]
     return (out,)
 
@@ -114,12 +114,12 @@ def _numbered(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
-    """Every turn with its repaired role and text: conv_id, turn, role, merged, inserted, rendered.
+    """Every turn with its repaired role and text: conv_id, turn, role, merged, inserted, rendered, position.
 
     turns has conv_id, turn, role and text.  Joining `rendered` in the order of
-    (turn, text) gives the whole conversation: it holds the empty turns that
-    are inserted before this one, the turn's header unless it is merged into
-    the one before, and its text (null counts as empty).  Roles are compared
+    `position` gives the whole conversation: it holds the empty turns that are
+    inserted before this one, the turn's header unless it is merged into the one
+    before, its text (null counts as empty), and the end marker of the last turn.  Roles are compared
     in lower case without outer white space; others, and null, are unknown and
     take the cheapest label.  Turns without a number come last; repeated rows
     are turns like any other.  Rows without conv_id make up one conversation.
@@ -137,17 +137,17 @@ def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
         f"conv_id {blocks.schema['conv_id'].dataType.simpleString()}, block bigint, given array<int>, costs array<bigint>",
     )
     met = priced.groupBy("conv_id").agg(F.collect_list(F.struct("block", "costs")).alias("blocks"))
-    place = pa.struct([("block", pa.int64()), ("entry", pa.int32()), ("leave", pa.int32())])
+    place = pa.struct([("block", pa.int64()), ("entry", pa.int32()), ("leave", pa.int32()), ("last", pa.bool_())])
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in met.schema)
-    met = met.mapInArrow(_each({"met": pa.list_(place)}, _meetings), f"{kinds}, met array<struct<block:bigint,entry:int,leave:int>>")
-    met = met.select(F.col("conv_id").alias("of_conv"), F.explode("met").alias("met")).select("of_conv", F.col("met.block").alias("of_block"), "met.entry", "met.leave")
+    met = met.mapInArrow(_each({"met": pa.list_(place)}, _meetings), f"{kinds}, met array<struct<block:bigint,entry:int,leave:int,last:boolean>>")
+    met = met.select(F.col("conv_id").alias("of_conv"), F.explode("met").alias("met")).select("of_conv", F.col("met.block").alias("of_block"), "met.entry", "met.leave", "met.last")
 
-    joined = blocks.join(met, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("block") == F.col("of_block"))).select("conv_id", "turns", "given", "entry", "leave")
+    joined = blocks.join(met, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("block") == F.col("of_block"))).select("conv_id", "turns", "given", "entry", "leave", "last")
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in joined.schema)
     solved = joined.mapInArrow(_each({"roles": pa.list_(pa.int32())}, lambda row: (roles_between(row["given"], row["entry"], row["leave"]),)), f"{kinds}, roles array<int>")
 
-    each = solved.select("conv_id", "turns", "roles", F.concat(F.array("entry"), "roles").alias("before"), F.posexplode("roles").alias("at", "to"))
-    each = each.select("conv_id", F.col("turns")[F.col("at")].alias("given"), F.col("before")[F.col("at")].alias("from"), "to")
+    each = solved.select("conv_id", "turns", "roles", "last", F.concat(F.array("entry"), "roles").alias("before"), F.posexplode("roles").alias("at", "to"))
+    each = each.select("conv_id", F.col("turns")[F.col("at")].alias("given"), F.col("before")[F.col("at")].alias("from"), "to", (F.col("last") & (F.col("at") == F.size("roles") - 1)).alias("final"))
     names = F.create_map(*(F.lit(x) for pair in NAMES.items() for x in pair))
     moves = F.create_map(*(x for (a, b), (inserted, _) in MOVES.items() if inserted for x in (F.lit(4 * a + b), F.lit(NAMES[inserted[0]]))))
     inserted, role, merged = moves[F.col("from") * 4 + F.col("to")], names[F.col("to")], F.col("from") == F.col("to")
@@ -157,7 +157,8 @@ def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
         return F.concat(F.lit(opened[0]), name, F.lit(opened[1]))
 
     lead = F.when(merged, F.lit("\n")).otherwise(F.concat(F.when(F.col("from") != START, closed).otherwise(""), F.coalesce(F.concat(header(inserted), closed), F.lit("")), header(role)))
-    return each.select("conv_id", "given.turn", role.alias("role"), merged.alias("merged"), inserted.alias("inserted"), F.concat(lead, "given.text").alias("rendered"))
+    rendered = F.concat(lead, "given.text", F.when(F.col("final"), closed).otherwise(""))
+    return each.select("conv_id", "given.turn", role.alias("role"), merged.alias("merged"), inserted.alias("inserted"), rendered.alias("rendered"), F.col("given.number").alias("position"))
 
 
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:

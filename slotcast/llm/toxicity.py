@@ -29,8 +29,8 @@ ship_by_value(__name__)
 
 # Labelled documents that a model is fitted on, about; more are sampled by hash.
 FIT_ROWS = 40_000
-# Words and stems that a model keeps, those with the strongest evidence first.
-MODEL_WORDS = 200_000
+# A passage counts when fewer than this share of clean texts of its text's length score as much.
+SIGNIFICANCE = 0.1
 STEM_BYTES = 4
 PRIOR_DOCS = 5.0
 # Copies are told by the smallest hashes among their runs of this many words.
@@ -155,6 +155,12 @@ def _survival(x: np.ndarray, location: float, scale: float) -> np.ndarray:
     return -np.expm1(-np.exp(np.clip((location - x) / scale, -700, 50)))
 
 
+def _significant(model: Model, n_words: np.ndarray) -> np.ndarray:
+    """Score that a clean text of this length seldom reaches."""
+    location, scale = model.clean
+    return location - scale * np.log(-np.log1p(-SIGNIFICANCE)) + model.slope * np.log1p(n_words)
+
+
 def _chance(model: Model, n_words: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Chance that a text with this summed score is toxic; never falls as the score grows."""
     x = totals - model.slope * np.log1p(n_words)
@@ -206,7 +212,8 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     scored = words.join(stems, "stem").select(F.col("word").alias("key"), score(word_rate).alias("score"), score(F.col("stem_rate")).alias("stem_score"))
     listed = scored.filter("score > 0 or stem_score > 0").select("key", "score")
     listed = listed.unionByName(stems.select(F.col("stem").alias("key"), score(F.col("stem_rate")).alias("score")).filter("score > 0"))
-    kept = listed.orderBy(F.abs("score").desc(), "key").limit(MODEL_WORDS).toArrow()
+    # As many as the sampled rows have, which fit_rows bounds.
+    kept = listed.toArrow()
     if not kept.num_rows:
         return model
     keys = kept.column("key").to_numpy().view(np.uint64)
@@ -229,14 +236,15 @@ def _score(fields):
         model = fields.value
         for part in W.slices(batches, "text"):
             n_words, found, totals = _passages(model, part.column("text"))
-            lists = pa.array([[dict(zip(("start", "stop", "score"), p, strict=True)) for p in passages] for passages in found], pa.list_(passage))
+            least = _significant(model, n_words)
+            lists = pa.array([[dict(zip(("start", "stop", "score"), p, strict=True)) for p in passages if p[2] >= low] for passages, low in zip(found, least, strict=True)], pa.list_(passage))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_chance(model, n_words, totals)), lists], names=["doc_id", "score", "passages"])
 
     return run
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, score (0 to 1) and toxic passages (word range and score) of every row.
+    """doc_id, score (0 to 1) and significant toxic passages (word range and score) of every row.
 
     Words are runs of digits, letters and characters beyond ASCII, ignoring
     the case of A-Z.  A null or empty text has no passages and a low score.

@@ -46,7 +46,8 @@ def test_held_out_accuracy(spark):
     assert np.mean([truth[r.doc_id] == r.lang_pred for r in found]) > 0.98
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     scored = [r for r in toxicity.document_toxicity(spark, tables).collect() if r.held_out and r.doc_id in labels]
-    assert np.mean([labels[r.doc_id] == r.predicted for r in scored]) > 0.9
+    toxic, clean = ([r.predicted for r in scored if labels[r.doc_id] == kind] for kind in (1, 0))
+    assert np.mean(toxic) >= 0.8 and np.mean(clean) <= 0.05
 
 
 def test_texts_without_letters(spark):
@@ -91,6 +92,26 @@ def test_mix_repeats_whole_documents(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in taken)
 
 
+def test_mix_comes_within_a_document_of_its_target(spark):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(n, "w " * int(rng.paretovariate(1) * 5 % 400), rng.choice(["a", "b", "c", "d", None])) for n in range(200)], "doc_id bigint, text string, source string")
+    sources = {r.doc_id: r.source for r in docs.collect()}
+    taken: dict = {}
+    for r in mixing.mix_sizes(docs).collect():
+        total, longest, _ = taken.get(sources[r.doc_id], (0, 0, 0))
+        taken[sources[r.doc_id]] = total + r.taken, max(longest, r["size"]), r.target
+    assert len(taken) == 5 and all(abs(total - target) <= longest + 1e-6 for total, longest, target in taken.values())
+
+
+def test_joined_chats_end_with_the_marker(spark):
+    """Made-up turns; two of them share a turn number and a text."""
+    rows = [(1, 1, "user", "hi"), (1, 2, "assistant", "same"), (1, 2, "user", "same"), (2, 1, "assistant", None)]
+    found = chat_format.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), 2).collect()
+    joined = {c: "".join(r.rendered for r in sorted(found, key=lambda r: r.position) if r.conv_id == c) for c in (1, 2)}
+    assert joined[1].count("<|") == 2 * joined[1].count(chat_format.CLOSE) == 4
+    assert all(text.endswith(chat_format.CLOSE) for text in joined.values())
+
+
 def test_url_lists(spark):
     entries = [("b.com", "block", "2024-01-01"), ("a.b.com", "allow", "2024-02-01"), ("a.b.com", "remove", "2024-03-01"), ("B.com", "remove", "2024-04-01"), (None, "block", "2024-01-01")]
     captures = [
