@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +56,13 @@ class Model:
     scripts: np.ndarray
 
 
-@cache
-def _letter_table() -> np.ndarray:
-    return np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
+def _are_letters(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter; each one that occurs is looked up once."""
+    table = np.zeros(0x110000, bool)
+    table[codes] = True
+    used = np.flatnonzero(table)
+    table[used] = [chr(code).isalpha() for code in used.tolist()]
+    return table[codes]
 
 
 @dataclass
@@ -75,7 +78,7 @@ class Letters:
 def _letters(texts: list[str | None]) -> Letters:
     lowered = [(text or "").lower() for text in texts]
     codes = np.frombuffer(("\0" + "\0".join(lowered) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letter_table()[codes]
+    letter = _are_letters(codes)
     at = np.flatnonzero(letter)
     starts = np.array(list(SCRIPT_STARTS), np.uint32)
     numbers = np.array([SCRIPTS.index(name) for name in SCRIPT_STARTS.values()], np.uint8)

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import plain
-from slotcast.llm import decontamination, divergence, html_text, manifest, near_dedup, words
+from slotcast.llm import decontamination, divergence, html_text, language_id, manifest, near_dedup, toxicity, words
 
 DOCS = "doc_id bigint, source string, lang string, n_chars int, text string, tree string, number int, row int"
 
@@ -87,7 +87,8 @@ def test_empty_tables(spark):
 def test_workers_need_no_package(tmp_path):
     """Task functions stay small after hashing in this process, and load where the package is missing."""
     words.hashes(words.split(pa.array(["some words"]), words.NON_SPACE))
-    for function in (near_dedup._sketches(5, 16, 2), decontamination._hits(None), html_text._extract(html_text.STOP_WORDS), manifest._build(3)):
+    for function in (near_dedup._sketches(5, 16, 2), decontamination._hits(None), html_text._extract(html_text.STOP_WORDS), manifest._build(3), manifest._prove(b""),
+                     language_id._count, language_id._label(None, 1.0), toxicity._count, toxicity._score(None), near_dedup._each_block(near_dedup._links, 0.8, [])):
         sent = cloudpickle.dumps(function)
         assert len(sent) < 1 << 20
         (tmp_path / "function").write_bytes(sent)
