@@ -36,4 +36,5 @@ def slot_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed events that appear more than once."""
     tables = timetable_tables(spark, tables_dir)
-    return feed_ops.feed_duplicate_events(feed_ops.event_feed(tables))
+    weekly = feed_ops.weekly_slots(tables, *feed_ops.FEED_SLOT_COLUMNS)
+    return feed_ops.feed_duplicate_events(weekly, tables.changes)

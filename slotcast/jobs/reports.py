@@ -6,44 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.jobs.common import service_snapshot, timetable_tables
 from slotcast.operators import approx, folders, quality, reports
-from slotcast.operators.feed import event_feed
+from slotcast.operators.feed import WeeklySlots, weekly_slots
 from slotcast.sources.schemas import TIMETABLE_TABLES
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_feed(timetable_tables(spark, tables_dir), repeats=False)
+def _weekly(spark: SparkSession, tables_dir: str, *columns: str) -> WeeklySlots:
+    return weekly_slots(timetable_tables(spark, tables_dir), *columns)
 
 
 def lecturer_weekly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teaching minutes and events per lecturer and week."""
-    return reports.lecturer_weekly_minutes(_feed(spark, tables_dir))
+    return reports.lecturer_weekly_minutes(_weekly(spark, tables_dir, "duration", "lecturer_ids"))
 
 
 def module_event_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and minutes per module, class type and year."""
-    return reports.module_event_minutes(_feed(spark, tables_dir))
+    return reports.module_event_minutes(_weekly(spark, tables_dir, "duration", "classification_name", "module_ids"))
 
 
 def room_weekly_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled minutes and events per room and week."""
-    return reports.room_weekly_utilisation(_feed(spark, tables_dir))
+    return reports.room_weekly_utilisation(_weekly(spark, tables_dir, "duration", "room_id"))
 
 
 def department_recording_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each department's events in rooms with exactly one recorder."""
     t = timetable_tables(spark, tables_dir)
     return reports.department_recording_coverage(
-        event_feed(t, repeats=False), t.timetable, service_snapshot(spark, tables_dir).recorders)
+        weekly_slots(t, "room_id", "dept_id"), t.timetable, service_snapshot(spark, tables_dir).recorders)
 
 
 def room_clash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping classes per room and day."""
-    return reports.room_clash_summary(_feed(spark, tables_dir))
+    return reports.room_clash_summary(_weekly(spark, tables_dir, "duration", "room_id"))
 
 
 def lecturer_clash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping classes per lecturer and day."""
-    return reports.lecturer_clash_summary(_feed(spark, tables_dir))
+    return reports.lecturer_clash_summary(_weekly(spark, tables_dir, "duration", "lecturer_ids"))
 
 
 def recorder_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def approx_distinct_lecturers_by_dept(spark: SparkSession, tables_dir: str) -> D
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate event-length percentiles per class type and year."""
-    return approx.approx_duration_quantiles(_feed(spark, tables_dir))
+    return approx.approx_duration_quantiles(_weekly(spark, tables_dir, "duration", "classification_name"))
 
 
 def approx_frequent_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rooms holding at least one percent of a year's events."""
-    return approx.approx_frequent_rooms(_feed(spark, tables_dir))
+    return approx.approx_frequent_rooms(_weekly(spark, tables_dir, "room_id"))

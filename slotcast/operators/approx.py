@@ -1,18 +1,19 @@
-"""Approximate aggregates: sketch-based distinct counts, quantiles and heavy rooms.
+"""Approximate aggregates: distinct counts, quantiles and heavy rooms.
 
-The sketches merge partial results from every partition, so each group is
+Partial sketches and counts of every partition are merged, so each group is
 summarised in bounded memory however many rows it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.operators.feed import WeeklySlots
+
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
-# Accuracy of percentile_approx: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+PERCENTILES = (50, 90, 99)
 # Share of a year's events that makes a room frequent.
 FREQUENT_SHARE = 0.01
 
@@ -24,30 +25,33 @@ def approx_distinct_lecturers_by_dept(timetable: DataFrame) -> DataFrame:
         .alias("n_lecturers_approx"))
 
 
-def approx_duration_quantiles(feed: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of event length per year and class type."""
-    events = feed.where(F.col("duration").isNotNull()).select(
-        "set_id", "slot_id", "start_time", "duration", "classification_name").distinct()
-    q = F.percentile_approx("duration", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return events.groupBy("set_id", "classification_name").agg(
-        F.count(F.lit(1)).alias("n_events"), q.alias("q")
-    ).select(
-        "set_id", "classification_name", "n_events",
-        F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
-        F.col("q")[2].cast("int").alias("p99"),
-    )
-
+def approx_duration_quantiles(weekly: WeeklySlots) -> DataFrame:
+    """Median, 90th and 99th percentile of event length per year and class type.
 
-def approx_frequent_rooms(feed: DataFrame) -> DataFrame:
+    Events are counted per length first; a group has few different lengths,
+    so the ranks follow from running totals and lie within the allowed error.
+    """
+    group = ["set_id", "classification_name"]
+    lengths = weekly.counted().where(F.col("duration").isNotNull()) \
+        .groupBy(*group, "duration").agg(F.sum("n_events").alias("n"))
+    all_rows = Window.partitionBy(*group)
+    ranked = lengths.withColumns({
+        "up_to": F.sum("n").over(all_rows.orderBy("duration")), "total": F.sum("n").over(all_rows)})
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_events"),
+        *[F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("duration"))).alias(f"p{percent}")
+          for percent in PERCENTILES])
+
+
+def approx_frequent_rooms(weekly: WeeklySlots) -> DataFrame:
     """Rooms holding at least one percent of their year's events.
 
     Room counts are combined map-side, so the shuffle carries one partial
     count per room and partition; the shares are then exact, well inside the
     allowed error.
     """
-    events = feed.where(F.col("room_id").isNotNull()).select(
-        "set_id", "slot_id", "start_time", "room_id").distinct()
-    per_room = events.groupBy("set_id", "room_id").agg(F.count(F.lit(1)).alias("n"))
+    per_room = weekly.counted().where(F.col("room_id").isNotNull()) \
+        .groupBy("set_id", "room_id").agg(F.sum("n_events").alias("n"))
     totals = per_room.groupBy("set_id").agg(F.sum("n").alias("total"))
     return per_room.join(totals, "set_id").withColumn("share_approx", F.col("n") / F.col("total")) \
         .where(F.col("share_approx") >= FREQUENT_SHARE).select("set_id", "room_id", "share_approx")
