@@ -51,10 +51,13 @@ def scan_feed_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
 
 
 def export_feed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the event feed as day-first CSV text; return the written text rows."""
+    """Write the event feed as day-first CSV text; return the written text rows.
+
+    The files are compressed: a feed as plain text is many times as large as the timetable.
+    """
     text = feed_text.feed_as_text(event_feed(timetable_tables(spark, tables_dir)))
     path = run_dir(spark, "export_feed_csv")
-    feed_text.write_feed_csv(text, path)
+    feed_text.write_feed_csv(text, path, compression="gzip")
     return feed_text.read_feed_csv(spark, path)
 
 

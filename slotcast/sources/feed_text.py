@@ -114,13 +114,14 @@ def feed_as_text(feed: DataFrame) -> DataFrame:
     return feed.select(*cols)
 
 
-def write_feed_csv(text_rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_feed_csv(text_rows: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write all-text feed rows as CSV files with a header row."""
     (
         text_rows.select(*FEED_COLUMNS).write.mode(mode)
         .option("header", True).option("quote", '"').option("escape", '"')
         .option("quoteAll", False).option("emptyValue", "").option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("compression", compression)
         .csv(path)
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from slotcast.jobs import upkeep
+from slotcast.jobs import exports, upkeep
 
 
 def _plan(df) -> str:
@@ -16,6 +16,11 @@ def _shuffles(df) -> list[str]:
 
 
 
+def test_export_is_compressed(spark, sf0001):
+    files = exports.export_feed_csv(spark, sf0001).inputFiles()
+    assert files and all(name.endswith(".csv.gz") for name in files)
+
+
 def test_events_on_days_without_recordings_skip_the_totals(spark, sf0001):
     """Only spans on busy days meet the running totals."""
     assert "_busy" in _plan(upkeep.recorded_event_coverage(spark, sf0001))
