@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
-from slotcast.jobs import exports, upkeep
+import builders as b
+import pytest
+from slotcast.jobs import exports, reports, upkeep
+from slotcast.operators.feed import weekly_slots
+from slotcast.operators.reports import lecturer_clash_summary
 
 
 def _plan(df) -> str:
@@ -16,6 +21,18 @@ def _shuffles(df) -> list[str]:
 
 
 
+@pytest.mark.parametrize("name", ["lecturer_clash_summary"])
+def test_days_are_not_shuffled(spark, sf0001, name):
+    assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
+
+
+def test_clashes_of_equal_slots(spark):
+    """Two equal slots and one that overlaps both, in each of two weeks."""
+    t = b.tables(spark, [dict(slot_id=1), dict(slot_id=2), dict(slot_id=3, start_time="09:30"), dict(slot_id=4, start_time="11:00")], weeks=2)
+    rows = lecturer_clash_summary(weekly_slots(t, "duration", "lecturer_ids")).collect()
+    assert sorted(map(tuple, rows)) == [("L1", dt.date(2024, 3, day), 4, 3, 3) for day in (4, 11)]
+
+
 def test_export_is_compressed(spark, sf0001):
     files = exports.export_feed_csv(spark, sf0001).inputFiles()
     assert files and all(name.endswith(".csv.gz") for name in files)
