@@ -8,7 +8,7 @@ import builders as b
 import pytest
 from slotcast.jobs import exports, reports, upkeep
 from slotcast.operators.feed import weekly_slots
-from slotcast.operators.reports import lecturer_clash_summary
+from slotcast.operators.reports import lecturer_clash_summary, room_weekly_utilisation
 
 
 def _plan(df) -> str:
@@ -21,6 +21,12 @@ def _shuffles(df) -> list[str]:
 
 
 
+@pytest.mark.parametrize("name", ["room_weekly_utilisation"])
+def test_weeks_are_not_shuffled(spark, sf0001, name):
+    """A shuffle by week would carry a row per date."""
+    assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if "date_trunc" in line or "groupingexpression" in line]
+
+
 @pytest.mark.parametrize("name", ["lecturer_clash_summary"])
 def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
@@ -33,6 +39,12 @@ def test_clashes_of_equal_slots(spark):
     assert sorted(map(tuple, rows)) == [("L1", dt.date(2024, 3, day), 4, 3, 3) for day in (4, 11)]
 
 
+def test_copies_and_missing_values_do_not_count(spark):
+    slots = [dict(slot_id=1), dict(slot_id=1), dict(slot_id=2, room_id=None), dict(slot_id=3, start_time="9.00"), dict(slot_id=4, duration=30)]
+    rows = room_weekly_utilisation(weekly_slots(b.tables(spark, slots), "duration", "room_id")).collect()
+    assert [tuple(r) for r in rows] == [("R1", "S", dt.date(2024, 3, 4), 2, 90)]
+
+
 def test_export_is_compressed(spark, sf0001):
     files = exports.export_feed_csv(spark, sf0001).inputFiles()
     assert files and all(name.endswith(".csv.gz") for name in files)
