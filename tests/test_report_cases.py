@@ -27,7 +27,7 @@ def test_weeks_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if "date_trunc" in line or "groupingexpression" in line]
 
 
-@pytest.mark.parametrize("name", ["lecturer_clash_summary"])
+@pytest.mark.parametrize("name", ["lecturer_clash_summary", "room_clash_summary"])
 def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
 
