@@ -32,6 +32,11 @@ def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
 
 
+@pytest.mark.parametrize("name", ["approx_frequent_rooms"])
+def test_counts_need_no_dated_rows(spark, sf0001, name):
+    assert "timestampadd" not in _plan(getattr(reports, name)(spark, sf0001)).lower()
+
+
 def test_clashes_of_equal_slots(spark):
     """Two equal slots and one that overlaps both, in each of two weeks."""
     t = b.tables(spark, [dict(slot_id=1), dict(slot_id=2), dict(slot_id=3, start_time="09:30"), dict(slot_id=4, start_time="11:00")], weeks=2)
