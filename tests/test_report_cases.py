@@ -7,7 +7,7 @@ import datetime as dt
 import builders as b
 import pytest
 from slotcast.jobs import exports, reports, upkeep
-from slotcast.operators.feed import weekly_slots
+from slotcast.operators.feed import FEED_SLOT_COLUMNS, feed_duplicate_events, weekly_slots
 from slotcast.operators.reports import lecturer_clash_summary, room_weekly_utilisation
 
 
@@ -50,6 +50,18 @@ def test_copies_and_missing_values_do_not_count(spark):
     assert [tuple(r) for r in rows] == [("R1", "S", dt.date(2024, 3, 4), 2, 90)]
 
 
+def test_repeated_events_are_counted_per_slot(spark):
+    """Slot 1 has two types of change; slot 2 has no valid time, so that its two dates are one event."""
+    changes = b.changes(spark, []).columns
+    row = dict(set_id="S", num_data1=1, changed_on=None)
+    logged = [tuple({**row, "change_key": key, "change_data_type": kind}.get(c) for c in changes) for key, kind in ((1, "A"), (2, "B"))]
+    t = b.tables(spark, [dict(slot_id=1), dict(slot_id=2, start_time="9.00"), dict(slot_id=3)], weeks=2, change_rows=logged)
+    rows = feed_duplicate_events(weekly_slots(t, *FEED_SLOT_COLUMNS), t.changes)
+    assert {(r.slot_id, r.start_time, r.n_rows, r.n_distinct) for r in rows.collect()} == {
+        (1, dt.datetime(2024, 3, 4, 9), 2, 1), (1, dt.datetime(2024, 3, 11, 9), 2, 1), (2, None, 2, 1)}
+    assert "array_repeat" not in _plan(rows)
+
+
 def test_export_is_compressed(spark, sf0001):
     files = exports.export_feed_csv(spark, sf0001).inputFiles()
     assert files and all(name.endswith(".csv.gz") for name in files)
