@@ -21,7 +21,7 @@ def _shuffles(df) -> list[str]:
 
 
 
-@pytest.mark.parametrize("name", ["room_weekly_utilisation"])
+@pytest.mark.parametrize("name", ["room_weekly_utilisation", "lecturer_weekly_minutes"])
 def test_weeks_are_not_shuffled(spark, sf0001, name):
     """A shuffle by week would carry a row per date."""
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if "date_trunc" in line or "groupingexpression" in line]
