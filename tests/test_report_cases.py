@@ -32,7 +32,7 @@ def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
 
 
-@pytest.mark.parametrize("name", ["approx_frequent_rooms", "module_event_minutes"])
+@pytest.mark.parametrize("name", ["approx_frequent_rooms", "module_event_minutes", "department_recording_coverage"])
 def test_counts_need_no_dated_rows(spark, sf0001, name):
     assert "timestampadd" not in _plan(getattr(reports, name)(spark, sf0001)).lower()
 
