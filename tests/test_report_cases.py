@@ -7,6 +7,7 @@ import datetime as dt
 import builders as b
 import pytest
 from slotcast.jobs import exports, reports, upkeep
+from slotcast.operators.approx import approx_duration_quantiles
 from slotcast.operators.feed import FEED_SLOT_COLUMNS, feed_duplicate_events, weekly_slots
 from slotcast.operators.reports import lecturer_clash_summary, room_weekly_utilisation
 
@@ -32,7 +33,7 @@ def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
 
 
-@pytest.mark.parametrize("name", ["approx_frequent_rooms", "module_event_minutes", "department_recording_coverage"])
+@pytest.mark.parametrize("name", ["approx_frequent_rooms", "module_event_minutes", "department_recording_coverage", "approx_duration_quantiles"])
 def test_counts_need_no_dated_rows(spark, sf0001, name):
     assert "timestampadd" not in _plan(getattr(reports, name)(spark, sf0001)).lower()
 
@@ -50,6 +51,13 @@ def test_copies_and_missing_values_do_not_count(spark):
     assert [tuple(r) for r in rows] == [("R1", "S", dt.date(2024, 3, 4), 2, 90)]
 
 
+def test_percentiles_count_every_date(spark):
+    """Slot 1 runs in nine weeks, slot 2 in one."""
+    t = b.tables(spark, [dict(slot_id=1), dict(slot_id=2, week_id=2, duration=120)], weeks=9, patterns={1: list(range(1, 10)), 2: [1]})
+    rows = approx_duration_quantiles(weekly_slots(t, "duration", "classification_name")).collect()
+    assert [tuple(r) for r in rows] == [("S", "Lecture", 10, 60, 60, 120)]
+
+
 def test_repeated_events_are_counted_per_slot(spark):
     """Slot 1 has two types of change; slot 2 has no valid time, so that its two dates are one event."""
     changes = b.changes(spark, []).columns
