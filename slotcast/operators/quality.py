@@ -70,12 +70,16 @@ def timetable_quality_report(timetable: DataFrame, classifications: DataFrame,
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: row count and number of distinct rows."""
+    """Per table: row count and number of distinct rows.
+
+    Rows are dealt before they are grouped, as nearly all of them differ: a
+    task that reads a large file part would hold all its rows to no avail.
+    """
     out = None
     for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") \
-            .join(df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-                  .select(F.lit(name).alias("table_name"), "n_distinct_rows"), "table_name")
+        copies = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        row = copies.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")) \
+            .select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows")
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -7,6 +7,7 @@ import datetime as dt
 import builders as b
 import pytest
 from slotcast.jobs import exports, reports, upkeep
+from slotcast.operators import quality
 from slotcast.operators.approx import approx_duration_quantiles
 from slotcast.operators.feed import FEED_SLOT_COLUMNS, feed_duplicate_events, weekly_slots
 from slotcast.operators.reports import lecturer_clash_summary, room_weekly_utilisation
@@ -70,6 +71,14 @@ def test_repeated_events_are_counted_per_slot(spark):
     assert "array_repeat" not in _plan(rows)
 
 
+def test_rows_are_dealt_before_they_are_compared(spark):
+    """No task groups the rows of a file before they are dealt."""
+    profile = quality.table_profile({"timetable": b.timetable(spark, [dict(), dict(), dict(slot_id=2)])})
+    assert [tuple(r) for r in profile.collect()] == [("timetable", 3, 2)]
+    plan = _plan(profile)
+    assert "HashAggregate(keys=[set_id" not in plan[plan.rindex("Exchange hashpartitioning("):]
+
+
 def test_export_is_compressed(spark, sf0001):
     files = exports.export_feed_csv(spark, sf0001).inputFiles()
     assert files and all(name.endswith(".csv.gz") for name in files)
