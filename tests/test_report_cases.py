@@ -21,8 +21,6 @@ def _shuffles(df) -> list[str]:
     return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning(" in line]
 
 
-
-
 @pytest.mark.parametrize("name", ["room_weekly_utilisation", "lecturer_weekly_minutes"])
 def test_weeks_are_not_shuffled(spark, sf0001, name):
     """A shuffle by week would carry a row per date."""
