@@ -4,31 +4,38 @@ A line is the set of its words.  Two sets with a Jaccard similarity of at
 least t share words within their first few words, whatever order all words
 are put in.  Words are ordered from rare to frequent, so the shared words are
 rare ones and few lines meet on them.  Lengths and the places of a shared word
-rule out most meetings, and so does a second shared word; the rest are
-verified on the whole sets.
+rule out many meetings.  Each set also has marks: every word flips one of their
+bits, so the marks of two sets differ in no more bits than the sets do in words.
+That rules out nearly all other meetings where they happen, before any pair is
+kept; what is left is verified on the whole sets.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.tables import read_table, staged
+from slotcast.session import broadcast_bounded
 
 SIMILARITY = 0.8
 # Word counts are kept per hash cell; rarity is the logarithm of the cell's count.
-CELL_BITS = 17
+CELL_BITS = 19
 HASH_BITS = 56
-# Similar but different sets have at least four words in common, so that many
-# of them lie in prefixes that are longer by one word less than this number.
-# At a similarity of one half or less, they can have a single word in common.
-SHARED = 2
+# Sets of more words than this have a second half of marks; for others one half tells enough.
+LONG = 64
+# Documents whose lines are verified are sent to all executors up to this number, so that no other text travels.
+LISTED_DOCS = 1 << 19
+# The same for the words and links of those lines, so that neither they nor all others travel to meet.
+LISTED_LINES = 1 << 18
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    """Runs without white space; a single space to split on takes half the time of a pattern."""
+    for space in "\t\n\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -44,8 +51,10 @@ def _cell(word: Column) -> Column:
 def _rarity(docs: DataFrame) -> Column:
     """One byte per cell: the logarithm of its word count over all documents."""
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = {row.cell: row.n for row in words.groupBy(_cell(F.col("word")).alias("cell")).count().withColumnRenamed("count", "n").toLocalIterator()}
-    return F.lit(bytearray(min(127, int(4 * math.log2(counts.get(cell, 0) + 1))) for cell in range(1 << CELL_BITS)))
+    found = words.groupBy(_cell(F.col("word")).alias("cell")).count().toArrow()
+    counts = np.zeros(1 << CELL_BITS)
+    counts[found.column("cell").to_numpy()] = found.column("count").to_numpy()
+    return F.lit(bytearray(np.minimum(127, 4 * np.log2(counts + 1)).astype(np.uint8).tobytes()))
 
 
 def _tokens(words: Column, rarity: Column) -> Column:
@@ -58,6 +67,16 @@ def _tokens(words: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), token))
 
 
+def _mark(tokens: Column, half: int) -> Column:
+    """64 bits, of which each token of this half of all tokens flips one."""
+
+    def bit(token: Column) -> Column:
+        own = F.shiftright(token, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half))
+        return F.call_function("shiftleft", own.cast("bigint"), token.bitwiseAND(F.lit(63)).cast("int"))
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+
+
 def _needed(share: Column | float, size: Column) -> Column:
     return F.ceil(share * size - 1e-9).cast("int")
 
@@ -73,38 +92,47 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     to compare.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
-    least_shared = SHARED if similarity > 0.5 + 1e-9 else 1
     rarity = _rarity(rows)
     tokens = _lines(rows).select("doc_id", "line", _tokens(F.col("words"), rarity).alias("tokens"))
     digest = F.struct(F.xxhash64("tokens").alias("one"), F.xxhash64(F.lit(1), "tokens").alias("two"))
-    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + least_shared)
-    lines = staged(tokens.select("doc_id", "line", F.size("tokens").alias("size"), digest.alias("digest"), prefix.alias("prefix")), "lines")
+    # Half a token's bits tell nearly all tokens apart, and a mistaken meeting does no harm.
+    prefix = F.slice("tokens", 1, F.size("tokens") - _needed(similarity, F.size("tokens")) + 1)
+    prefix = F.transform(prefix, lambda token: F.shiftright(F.shiftleft(token, 32), 32).cast("int"))
+    odd = F.when(F.size("tokens") > LONG, _mark(F.col("tokens"), 1)).otherwise(0)
+    marks = F.struct(_mark(F.col("tokens"), 0).alias("even"), odd.alias("odd"))
+    lines = staged(tokens.select("doc_id", "line", F.size("tokens").alias("size"), digest.alias("digest"), marks.alias("marks"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    firsts = staged(firsts, "line-sets")
-    probes = firsts.select("first.doc_id", "first.line", "size", F.posexplode("prefix").alias("at", "token"))
+    sets = lines.groupBy("digest").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "marks", "prefix")))
+    probes = sets.select("first.doc_id", "first.line", "size", "marks.even", "marks.odd", F.posexplode("prefix").alias("at", "token"))
     left, right = probes.alias("a"), probes.alias("b")
     least = F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
     room = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")
+    apart = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even")))
+    apart += F.when(F.least("a.size", "b.size") > LONG, F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))).otherwise(0)
     meets = (
         (F.col("a.token") == F.col("b.token"))
         & ((F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line") < F.col("b.line"))))
-        & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
+        & (F.col("a.size") >= F.col("b.size") * similarity - 1e-9)
+        & (F.col("b.size") >= F.col("a.size") * similarity - 1e-9)
+        & (apart <= (F.col("a.size") + F.col("b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-9)
         & (room >= least)
     )
-    pairs = left.join(right, meets).groupBy("a.doc_id", "a.line", F.col("b.doc_id").alias("other_id"), F.col("b.line").alias("other_line")).count()
+    pairs = left.join(right, meets).select("a.doc_id", "a.line", F.col("b.doc_id").alias("other_id"), F.col("b.line").alias("other_line")).distinct()
     other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_line").alias("line"))
-    pairs = staged(pairs.filter(F.col("count") >= least_shared).select(place.alias("one"), other.alias("two")), "line-pairs")
+    pairs = staged(pairs.select(place.alias("one"), other.alias("two")), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("place")).distinct().groupBy("place.doc_id").agg(F.collect_set("place.line").alias("wanted"))
-    texts = rows.join(wanted, "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"), "wanted").filter(F.array_contains("wanted", F.col("line")))
-    sets = texts.select(place.alias("place"), F.array_distinct(_words(F.col("content"))).alias("words"))
-    both = pairs.join(sets.select(F.col("place").alias("one"), F.col("words").alias("a")), "one").join(sets.select(F.col("place").alias("two"), F.col("words").alias("b")), "two")
+    texts = rows.join(broadcast_bounded(wanted, LISTED_DOCS), "doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"), "wanted").filter(F.array_contains("wanted", F.col("line")))
+    hashed = F.array_distinct(F.transform(_words(F.col("content")), lambda word: F.xxhash64(word)))
+    words = broadcast_bounded(staged(texts.select(place.alias("place"), hashed.alias("words")), "line-words"), LISTED_LINES)
+    both = pairs.join(words.select(F.col("place").alias("one"), F.col("words").alias("a")), "one").join(words.select(F.col("place").alias("two"), F.col("words").alias("b")), "two")
     shared = F.size(F.array_intersect("a", "b"))
     alike = both.filter(shared >= (F.size("a") + F.size("b") - shared) * similarity - 1e-9).select("one", "two")
 
     links = alike.union(alike.select("two", "one")).groupBy(F.col("one").alias("first")).agg(F.min("two").alias("other"), F.count("*").alias("n_links"))
+    links = broadcast_bounded(staged(links, "line-links"), LISTED_LINES)
+    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     earliest = firsts.join(links, "first", "left").select("digest", F.least("first", "other").alias("earliest"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "last")
     worth = earliest.filter("last > earliest").select("digest", "earliest", "n_links")
     return lines.select("doc_id", "line", "digest").join(worth, "digest").filter(place > F.col("earliest")).select("doc_id", "line", "n_links")

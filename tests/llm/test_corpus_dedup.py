@@ -76,6 +76,19 @@ def test_repeated_lines_with_one_common_word(spark):
     assert [(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs, 0.5).collect()] == [(2, 0)]
 
 
+def test_unlike_lines_with_common_rare_words_make_no_pairs(spark, monkeypatch):
+    """Lines of frequent words meet on the same rarer ones, yet only similar lines are paired."""
+    rng, pairs = random.Random(9), {}
+    common, rare = [f"c{n}" for n in range(400)], [f"r{n}" for n in range(8)]
+    lines = [rng.sample(common, size) + rare for size in (30, 90) for _ in range(60)]
+    lines += [lines[0][1:], lines[70][5:]]
+    docs = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(lines)], "doc_id bigint, text string")
+    staged = line_dedup.staged
+    monkeypatch.setattr(line_dedup, "staged", lambda df, name: pairs.setdefault(name, staged(df, name)))
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == [120, 121]
+    assert pairs["line-pairs"].count() < 10
+
+
 def test_alignment():
     rng = random.Random(5)
     for _ in range(500):
