@@ -190,10 +190,14 @@ def _label(fields, penalty: float):
     return run
 
 
-def _labelled(docs: DataFrame, model: Model, row, penalty: float) -> DataFrame:
-    rows = docs.select(row.alias("row"), "text")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<lang:string,letters:bigint>>"
-    return rows.mapInArrow(_label(shared(docs.sparkSession, model), penalty), schema)
+def _language(fields, penalty: float):
+    """The language of each text alone, for queries that keep the other columns out of Python."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], names=["row", "text"])
+        return pa.concat_arrays([pa.array([], pa.string()), *(part.column("lang_pred") for part in _label(fields, penalty)(iter([batch])))])
+
+    return F.arrow_udf(run, "string")
 
 
 def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -204,7 +208,10 @@ def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PE
     text, a text without a letter, and any text under a model without
     languages get `und` with score 0.  Other columns are ignored.
     """
-    return _labelled(docs, model, F.struct(F.col("doc_id")), penalty).select("row.doc_id", "lang_pred", "score", "spans")
+    rows = docs.select(F.struct("doc_id").alias("row"), "text")
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<lang:string,letters:bigint>>"
+    found = rows.mapInArrow(_label(shared(docs.sparkSession, model), penalty), schema)
+    return found.select("row.doc_id", "lang_pred", "score", "spans")
 
 
 def keep_identified(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -214,8 +221,7 @@ def keep_identified(docs: DataFrame, model: Model, penalty: float = SWITCH_PENAL
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = _labelled(docs, model, F.struct(*(docs[c] for c in docs.columns)), penalty)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return docs.filter(_language(shared(docs.sparkSession, model), penalty)("text") != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import plain
 from slotcast.llm import chat_format, decontamination, language_id, mixing, toxicity, url_filter
@@ -64,6 +65,15 @@ def test_texts_stay_without_learned_languages(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4}
 
 
+def test_identified_documents_keep_columns_out_of_python(spark):
+    """An interval can't be sent to Python; only the text has to be."""
+    docs = spark.createDataFrame([(1, "the words of a text", "en"), (2, "слова одного текста", "ru"), (3, "12 !", "en"), (4, None, "en")], "doc_id bigint, text string, lang string")
+    model = language_id.fit(docs)
+    kept = language_id.keep_identified(docs.withColumn("age", F.expr("make_interval(1, 2)")), model)
+    assert kept.columns == [*docs.columns, "age"]
+    assert sorted(kept.select("doc_id", F.col("age").cast("string")).collect()) == [(1, "1 years 2 months"), (2, "1 years 2 months")]
+
+
 def test_segments():
     assert toxicity.segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
     assert toxicity.segments([]) == toxicity.segments([-1.0]) == []
