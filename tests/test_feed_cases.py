@@ -146,3 +146,16 @@ def test_occurrences_count_every_entry_once(spark):
     t = t.__class__(t.timetable, t.calendar, wm, t.classifications, t.changes)
     rows = slot_occurrences(t).collect()
     assert sorted((r.slot_entry, r.week_num) for r in rows) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_slots_stay_spread_over_tasks_while_dated(spark):
+    """Slots take little room, but one task must not date all of them."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        tables = B.tables(spark, [dict(slot_id=n) for n in range(300)], weeks=2)
+        tasks = event_feed(tables).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert sum(n for _, n in tasks) == 600 and len(tasks) > 8
