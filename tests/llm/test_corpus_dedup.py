@@ -140,6 +140,14 @@ def test_members_of_a_bucket_join_all_their_groups(spark, monkeypatch):
     assert 0 < len(pairs) < 780 and got == want
 
 
+def test_members_of_a_small_bucket_meet_once(spark):
+    """One block holds each member once, whether it asks or is asked."""
+    members = spark.createDataFrame([(5, n, n, n > 0) for n in range(6)], "bucket bigint, doc_id bigint, root bigint, outside boolean")
+    texts = members.select("doc_id", near_dedup.F.lit(3).alias("n_words"))
+    blocks = [r.block for r in near_dedup._blocks(members, texts, near_dedup.F.lit(1)).collect()]
+    assert [sorted((m.doc_id, m.asks, m.asked) for m in block) for block in blocks] == [[(n, n > 0, True) for n in range(6)]]
+
+
 def test_components(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(20) if n != 9] + [(5, 5), (3, 2)], "a bigint, b bigint")
     got = {r.node: r.root for r in components(links).collect()}
