@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.config import PlanParams
 from slotcast.functions import times
-from slotcast.plans.recording_plan import SESSION_COLUMNS, RecordingPlan
+from slotcast.plans.recording_plan import SESSION_COLUMNS, RecordingPlan, booked_events
 
 EVENT_KEY = ["set_id", "slot_id", "event_date"]
 # What a booking must agree in with the new plan's to be kept as it is.
@@ -22,9 +22,7 @@ COMPARED = ["recorder_id", "folder_id", "name", "start_utc", "end_utc"]
 def event_bookings(plan: RecordingPlan, params: PlanParams) -> DataFrame:
     """The sessions that a plan books, each with its event's set_id, slot_id and local date."""
     date = F.to_date(times.utc_to_local("start_utc", params.zone))
-    return plan.decided.where(F.col("outcome") == "scheduled").select(
-        "set_id", "slot_id", date.alias("event_date"), *[c for c in SESSION_COLUMNS if c != "is_broadcast"],
-        F.lit(False).alias("is_broadcast"))
+    return booked_events(plan.decided, params.zone).select("set_id", "slot_id", date.alias("event_date"), *SESSION_COLUMNS)
 
 
 def _sides(bookings: DataFrame, name: str) -> DataFrame:

@@ -211,6 +211,15 @@ def test_plan_outcomes_and_actions(spark):
     assert len(sessions) == 1 and sessions[0].end_utc == B.ts("2024-04-01 09:59")
 
 
+def test_plan_carries_only_what_it_cannot_derive(spark):
+    """Ids, keys and names that follow from an event's own columns are in no table between two steps."""
+    events, snap, params = _plan_inputs(spark)
+    plan = rp.plan_recordings(events, snap, params)
+    found = {"end_utc", "recorder_id", "found_folder", "folder_missing", "gate"}
+    assert set(plan.requests.columns) == set(rp.EVENT_COLUMNS_UTC) | found | {"request_order"}
+    assert set(plan.decided.columns) == set(rp.OUTCOME_COLUMNS) | {"folder_missing"}
+
+
 def test_plan_applied_plans_nothing(spark):
     events, snap, params = _plan_inputs(spark)
     first = rp.plan_recordings(events, snap, params)
