@@ -32,7 +32,9 @@ def test_days_are_not_shuffled(spark, sf0001, name):
     assert not [line for line in _shuffles(getattr(reports, name)(spark, sf0001)) if " day#" in line]
 
 
-@pytest.mark.parametrize("name", ["approx_frequent_rooms", "module_event_minutes", "department_recording_coverage", "approx_duration_quantiles"])
+@pytest.mark.parametrize("name", [
+    "approx_frequent_rooms", "module_event_minutes", "department_recording_coverage", "approx_duration_quantiles",
+    "lecturer_clash_summary", "room_clash_summary"])
 def test_counts_need_no_dated_rows(spark, sf0001, name):
     assert "timestampadd" not in _plan(getattr(reports, name)(spark, sf0001)).lower()
 
@@ -44,6 +46,12 @@ def test_clashes_of_equal_slots(spark):
     assert sorted(map(tuple, rows)) == [("L1", dt.date(2024, 3, day), 4, 3, 3) for day in (4, 11)]
 
 
+def test_classes_over_midnight_clash_on_their_first_day(spark):
+    slots = [dict(slot_id=1, start_time="23:30"), dict(slot_id=2, start_time="23:45"), dict(slot_id=3, week_day=2, start_time="00:00")]
+    rows = lecturer_clash_summary(weekly_slots(b.tables(spark, slots), "duration", "lecturer_ids")).collect()
+    assert [tuple(r) for r in rows] == [("L1", dt.date(2024, 3, 4), 2, 1, 2)]
+
+
 def test_copies_and_missing_values_do_not_count(spark):
     slots = [dict(slot_id=1), dict(slot_id=1), dict(slot_id=2, room_id=None), dict(slot_id=3, start_time="9.00"), dict(slot_id=4, duration=30)]
     rows = room_weekly_utilisation(weekly_slots(b.tables(spark, slots), "duration", "room_id")).collect()
